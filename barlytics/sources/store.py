@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from barlytics.sources import schemas
 
@@ -48,11 +47,11 @@ class TableStore:
         return T.StructType([*schema.fields, T.StructField(MONTH, T.StringType())])
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether the table folder exists, asked of the Hadoop file system that holds it."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
 
     def read(self, name: str, from_month: str | None = None, schema: T.StructType | None = None) -> DataFrame:
         """The table's rows; ``from_month`` prunes whole month folders before any file is opened."""
