@@ -25,7 +25,7 @@ def _date(value: dt.date | str) -> dt.date:
 def normalize_symbol(c: Column | str) -> Column:
     """Upper-cased symbol without surrounding white space; NULL when nothing is left."""
     c = F.col(c) if isinstance(c, str) else c
-    s = F.upper(F.trim(c))
+    s = F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
     return F.when(s != "", s)
 
 

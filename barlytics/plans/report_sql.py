@@ -15,7 +15,7 @@ def r2(expr: str) -> str:
 
 
 def _nn(col: str) -> str:
-    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    return f"CASE WHEN isnan({col}) OR lower(CAST({col} AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE {col} END"
 
 
 BARS_CTE = f"""
