@@ -53,6 +53,10 @@ class TableStore:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
 
+    def _written(self, name: str) -> None:
+        # Drop any cached file listing of the table so the next read sees the new files.
+        self.spark.catalog.refreshByPath(self.path(name))
+
     def read(self, name: str, from_month: str | None = None, schema: T.StructType | None = None) -> DataFrame:
         """The table's rows; ``from_month`` prunes whole month folders before any file is opened."""
         full = self._schema(name, schema)
@@ -75,6 +79,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the whole table with ``df`` (which must not read this table) and read it back."""
         self._layout(df).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(name))
+        self._written(name)
         return self.read(name)
 
     def replace_months(self, name: str, df: DataFrame) -> DataFrame:
@@ -89,9 +94,11 @@ class TableStore:
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH).parquet(self.path(name))
         )
+        self._written(name)
         return self.read(name)
 
     def write_plain(self, name: str, df: DataFrame) -> DataFrame:
         """Replace an unpartitioned table (reports, logs) and read it back."""
         df.write.mode("overwrite").parquet(self.path(name))
+        self._written(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
