@@ -58,13 +58,41 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) ->
     return store.replace_months(FACT, merged), since
 
 
-def refresh_window(bars: DataFrame, since: dt.date) -> DataFrame:
-    """The bars that exact refreshes from ``since`` read: every bar from ``since`` on and
-    each ticker's warm-up before it. Checkpointed, so metrics and mart share one read."""
-    narrow = bars.select("ticker", "trade_date", "close", "volume")
-    warm = incremental.return_row_warmup(narrow, since)
-    recent = narrow.where(F.col("trade_date") >= F.lit(since))
-    return warm.unionByName(recent).checkpoint(eager=True)
+WARMUP_LOOKBACK_DAYS = 150
+MAX_LISTED_TICKERS = 2000
+NARROW = ["ticker", "trade_date", "close", "volume"]
+
+
+def refresh_window(prices: DataFrame, since: dt.date, recent_prices: DataFrame | None = None,
+                   lookback_days: int = WARMUP_LOOKBACK_DAYS) -> DataFrame:
+    """The bars that exact refreshes from ``since`` read: each ticker's bars from ``since``
+    on and its warm-up before it, one row per key (latest load). Checkpointed, so
+    metrics and mart share one read.
+
+    The warm-up is looked for in the last ``lookback_days`` before ``since`` first:
+    the date filter sits below the deduplication, so only that slice of the raw
+    table is scanned (``recent_prices`` may already be pruned to it, for example
+    by month partitions). Tickers whose warm-up does not fit there (new listings,
+    long gaps, runs of NULL closes) are warmed up from their full history, read
+    with a ticker filter that Parquet can push down.
+    """
+    start = since - dt.timedelta(days=lookback_days)
+    recent_raw = (recent_prices if recent_prices is not None else prices).where(F.col("trade_date") >= F.lit(start))
+    recent = latest_bars(recent_raw.select(*prices.columns)).select(*NARROW)
+    warm, short = incremental.bounded_warmup(recent, since)
+    parts = [warm, recent.where(F.col("trade_date") >= F.lit(since))]
+    n_short = short.count()
+    if n_short:
+        older = prices.where(F.col("trade_date") < F.lit(since))
+        if n_short <= MAX_LISTED_TICKERS:
+            older = older.where(F.col("ticker").isin([r[0] for r in short.collect()]))
+        else:
+            older = older.join(short, "ticker", "left_semi")
+        parts.append(incremental.full_warmup(latest_bars(older).select(*NARROW), since))
+    window = parts[0]
+    for part in parts[1:]:
+        window = window.unionByName(part)
+    return window.checkpoint(eager=True)
 
 
 def _replace_from(store: TableStore, name: str, rows: DataFrame, since: dt.date) -> DataFrame:
@@ -83,19 +111,29 @@ def refresh_features(store: TableStore, bars: DataFrame, since: dt.date) -> Data
 
 
 def refresh_derived(store: TableStore, prices: DataFrame, source: DataFrame | None = None,
-                    update: bool = False) -> DataFrame:
+                    update: bool = False, parity: bool = False) -> DataFrame:
     """Refresh fact, then metrics and mart exactly from the earliest changed date; returns the mart.
 
     ``source`` defaults to the whole raw table (insert-only). The windows read the
     raw table's bars, which after the fact refresh hold exactly one row per fact
     key: the latest load of it.
+
+    With ``parity`` the scheduled jobs' look-back slices run instead, over the
+    refreshed fact as stored: 50 calendar days for metrics and 120 for the mart
+    (with non-null statistics), keeping their partial-window and ``prev_close``
+    behaviour.
     """
     source = source if source is not None else models.fact_stock_daily(prices)
-    _, since = refresh_fact(store, source, update)
+    fact, since = refresh_fact(store, source, update)
+    if parity:
+        metrics_slice_refresh(store, fact, 50)
+        return features_slice_refresh(store, fact, 120)
     if since is None:
         log.info("fact unchanged; metrics and mart left as they are")
         return store.read(MART)
-    window = refresh_window(latest_bars(prices), since)
+    start = since - dt.timedelta(days=WARMUP_LOOKBACK_DAYS)
+    recent = store.read("stock_prices", from_month=month_key(start)) if store.exists("stock_prices") else None
+    window = refresh_window(prices, since, recent)
     refresh_metrics(store, window, since)
     return refresh_features(store, window, since)
 
@@ -183,19 +221,19 @@ def _since_after(store: TableStore, name: str, bars: DataFrame) -> dt.date | Non
     return bars.agg(F.min("trade_date")).first()[0]
 
 
-def metrics_exact_refresh(store: TableStore, bars: DataFrame, since: dt.date | None = None) -> DataFrame:
+def metrics_exact_refresh(store: TableStore, prices: DataFrame, since: dt.date | None = None) -> DataFrame:
     """Recompute stored metrics from ``since`` (default: the day after the stored latest
-    date), so the table equals a full rebuild over ``bars``."""
-    since = since or _since_after(store, METRICS, bars)
+    date), so the table equals a full rebuild over the bars of raw table ``prices``."""
+    since = since or _since_after(store, METRICS, prices)
     if since is None:
         return store.read(METRICS)
-    return refresh_metrics(store, refresh_window(bars, since), since)
+    return refresh_metrics(store, refresh_window(prices, since), since)
 
 
-def features_exact_refresh(store: TableStore, bars: DataFrame, since: dt.date | None = None) -> DataFrame:
+def features_exact_refresh(store: TableStore, prices: DataFrame, since: dt.date | None = None) -> DataFrame:
     """Recompute the stored mart from ``since`` (default: the day after the stored latest
-    date), so new dates equal a full rebuild over ``bars``."""
-    since = since or _since_after(store, MART, bars)
+    date), so new dates equal a full rebuild over the bars of raw table ``prices``."""
+    since = since or _since_after(store, MART, prices)
     if since is None:
         return store.read(MART)
-    return refresh_features(store, refresh_window(bars, since), since)
+    return refresh_features(store, refresh_window(prices, since), since)

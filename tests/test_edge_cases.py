@@ -179,3 +179,33 @@ def test_close_instant_and_holidays(spark):
     sessions = calendar.trading_sessions(spark, holidays, "2026-01-16", "2026-01-20").collect()
     assert [r.session_date for r in sessions] == [dt.date(2026, 1, 16), dt.date(2026, 1, 20)]
     assert calendar.trading_sessions(spark, holidays, "2026-01-20", "2026-01-16").count() == 0
+
+
+def test_bounded_warmup_with_fallback_equals_rebuild(spark):
+    from barlytics.plans.refresh import refresh_window
+
+    rng = random.Random(11)
+    ts = dt.datetime(2026, 1, 1, 21)
+    rows = []
+
+    def add(ticker, days, null_at=()):
+        for i, d in enumerate(days):
+            close = None if i in null_at else 50.0 + rng.uniform(-3, 3)
+            rows.append((ticker, d, close, close, close, close, 100 + i, ts))
+
+    all_days = weekdays(400)
+    since = all_days[-15]
+    add("STEADY", all_days)
+    add("GAP", all_days[:120] + all_days[-14:])             # history only long before the window
+    add("NEW", all_days[-30:])                               # listed recently
+    add("HOLES", all_days, null_at=range(330, 370))          # NULL closes right before the refresh
+    add("GONE", all_days[:200])                              # delisted: nothing to refresh
+    # a reload of the last bars with later load times and changed closes
+    rows += [(t, d, c, c, c, (c or 0) + 1, v, ts + dt.timedelta(days=1)) for t, d, c, _, _, _, v, _ in rows[-5:]]
+    prices = spark.createDataFrame(rows, BAR_SCHEMA + ", run_ts timestamp")
+    bars = latest_bars(prices)
+    window = refresh_window(prices, since, lookback_days=60)
+    want_mart = models.mart_stock_features(bars).where(F.col("trade_date") >= F.lit(since))
+    want_metrics = models.stock_daily_metrics(bars).where(F.col("trade_date") >= F.lit(since))
+    assert_same_rows(incremental.features_since(window, since), want_mart.toPandas())
+    assert_same_rows(incremental.metrics_since(window, since), want_metrics.toPandas())
