@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions import by_ticker, preceding, ratio, trailing
+from barlytics.functions.ranking import row_number_within
 
 FACT_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume"]
 
@@ -30,12 +31,16 @@ def stock_daily_metrics(bars: DataFrame, windows: tuple[int, ...] = (10, 20, 50)
     )
 
 
-def mart_features_all_rows(bars: DataFrame) -> DataFrame:
+def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window") -> DataFrame:
     """Every return row with the mart's features, before the ``return_50d`` cut.
 
     Return rows are bars with a non-null previous close; all windows count them.
     ``momentum_rank`` is assigned here, across all tickers of the date, so ranks
     can have gaps once rows without ``return_50d`` are dropped.
+
+    ``rank_strategy`` ``"window"`` ranks with one window per date: a date holds at
+    most one row per listed symbol, which bounds the task. ``"distributed"`` uses
+    :func:`row_number_within`, which splits a heavy date across tasks.
     """
     w = by_ticker()
     rows = (
@@ -53,7 +58,12 @@ def mart_features_all_rows(bars: DataFrame) -> DataFrame:
     )
     feats = feats.withColumn("vol_20d", F.stddev_samp("daily_return").over(preceding(20)))
     volume_up = F.col("volume") > F.col("avg_volume_20d")
-    by_date = Window.partitionBy("trade_date").orderBy(F.col("return_20d").desc_nulls_last(), "ticker")
+    rank_order = [F.col("return_20d").desc_nulls_last(), F.col("ticker")]
+    if rank_strategy == "distributed":
+        feats = row_number_within(feats, "trade_date", rank_order, "momentum_rank")
+        rank = F.col("momentum_rank")
+    else:
+        rank = F.row_number().over(Window.partitionBy("trade_date").orderBy(*rank_order))
     return feats.select(
         "ticker", "trade_date", "close", "volume", "prev_close", "daily_return",
         "return_5d", "return_20d", "return_50d", "vol_20d", "avg_volume_20d", "high_20d",
@@ -61,11 +71,11 @@ def mart_features_all_rows(bars: DataFrame) -> DataFrame:
         F.when(volume_up, 1).otherwise(0).alias("is_volume_spike"),
         F.when((close >= F.lit(0.99) * F.col("high_20d")) & (F.col("return_20d") > 0) & volume_up, 1)
         .otherwise(0).alias("is_breakout_candidate"),
-        F.row_number().over(by_date).alias("momentum_rank"),
+        rank.alias("momentum_rank"),
     )
 
 
-def mart_stock_features(bars: DataFrame) -> DataFrame:
+def mart_stock_features(bars: DataFrame, rank_strategy: str = "window") -> DataFrame:
     """The feature mart: momentum returns, prior-20 statistics, flags and daily rank.
 
     Per ticker: ``return_5d/20d/50d`` over return rows; ``vol_20d`` (sample
@@ -75,4 +85,4 @@ def mart_stock_features(bars: DataFrame) -> DataFrame:
     ``return_20d`` descending within the date, NULLs last, ties by ticker. Only
     rows with a ``return_50d`` are kept, so a ticker's first row is its 52nd bar.
     """
-    return mart_features_all_rows(bars).where(F.col("return_50d").isNotNull())
+    return mart_features_all_rows(bars, rank_strategy).where(F.col("return_50d").isNotNull())

@@ -39,8 +39,13 @@ def build_daily_metrics(spark: SparkSession, tables_dir: str, store: TableStore
     return store.write("stock_daily_metrics", models.stock_daily_metrics(bars))
 
 
-def build_mart_features(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Replace ``mart_stock_features`` with the feature mart over the bars."""
+def build_mart_features(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                        rank_strategy: str = "window") -> DataFrame:
+    """Replace ``mart_stock_features`` with the feature mart over the bars.
+
+    ``rank_strategy="distributed"`` ranks each date without sending the whole date
+    to one task (see :func:`barlytics.functions.ranking.row_number_within`).
+    """
     store = open_store(spark, store)
     bars = latest_bars(inputs.stock_prices(spark, tables_dir))
-    return store.write("mart_stock_features", models.mart_stock_features(bars))
+    return store.write("mart_stock_features", models.mart_stock_features(bars, rank_strategy))

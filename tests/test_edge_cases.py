@@ -209,3 +209,27 @@ def test_bounded_warmup_with_fallback_equals_rebuild(spark):
     want_metrics = models.stock_daily_metrics(bars).where(F.col("trade_date") >= F.lit(since))
     assert_same_rows(incremental.features_since(window, since), want_mart.toPandas())
     assert_same_rows(incremental.metrics_since(window, since), want_metrics.toPandas())
+
+
+def test_distributed_row_number_matches_the_window_on_a_hot_group(spark):
+    from barlytics.functions.ranking import row_number_within
+
+    rng = random.Random(3)
+    hot, cold = dt.date(2026, 3, 2), [dt.date(2026, 3, d) for d in range(3, 9)]
+    rows = [(f"H{i:05d}", hot, rng.choice([None, round(rng.uniform(-1, 1), 2)])) for i in range(3000)]
+    rows += [(f"C{i:03d}", rng.choice(cold), rng.uniform(-1, 1)) for i in range(600)]
+    df = spark.createDataFrame(rows, "ticker string, trade_date date, r double").repartition(5)
+    order = [F.col("r").desc_nulls_last(), F.col("ticker")]
+    got = row_number_within(df, "trade_date", order, "rn", partitions=6)
+    from pyspark.sql import Window
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("trade_date").orderBy(*order)))
+    assert_same_rows(got.select("ticker", "trade_date", "r", "rn"), want.toPandas())
+
+
+def test_mart_ranks_agree_between_strategies(spark):
+    bars = series(spark, "AAA", [100.0 + i for i in range(60)]).unionByName(
+        series(spark, "BBB", [100.0 - i * 0.5 for i in range(60)])).unionByName(
+        series(spark, "CCC", [100.0 + (i % 5) for i in range(60)]))
+    window = models.mart_stock_features(bars)
+    distributed = models.mart_stock_features(bars, rank_strategy="distributed")
+    assert_same_rows(distributed, window.toPandas())
