@@ -118,7 +118,7 @@ def refresh_derived(store: TableStore, prices: DataFrame, source: DataFrame | No
     raw table's bars, which after the fact refresh hold exactly one row per fact
     key: the latest load of it.
 
-    With ``parity`` the scheduled jobs' look-back slices run instead, over the
+    With ``parity`` calendar-day look-back slices run instead, over the
     refreshed fact as stored: 50 calendar days for metrics and 120 for the mart
     (with non-null statistics), keeping their partial-window and ``prev_close``
     behaviour.
@@ -147,10 +147,10 @@ def backfill_and_refresh(spark: SparkSession, tables_dir: str, date: str = "2026
     over the backfilled bars.
     """
     store = open_store(spark, store)
-    original = inputs.stock_prices(spark, tables_dir)
-    build_tables(store, original)
+    loaded = inputs.stock_prices(spark, tables_dir)
+    build_tables(store, loaded)
     prices, source = loads.backfill_into_store(spark, tables_dir, store, loads.day(date), loads.utc(run_ts),
-                                              base=original)
+                                              base=loaded)
     if source is None:
         return store.read(MART)
     return refresh_derived(store, prices, source=models.fact_stock_daily(source), update=True)
@@ -168,10 +168,10 @@ def daily_close_run(spark: SparkSession, tables_dir: str, now: str = "2026-03-17
     """
     store = open_store(spark, store)
     instant = loads.utc(now)
-    original = inputs.stock_prices(spark, tables_dir)
+    loaded = inputs.stock_prices(spark, tables_dir)
     if not store.exists(MART):
-        build_tables(store, store.read("stock_prices") if store.exists("stock_prices") else original)
-    prices, session, source = loads.load_session(spark, tables_dir, store, instant, base=original)
+        build_tables(store, store.read("stock_prices") if store.exists("stock_prices") else loaded)
+    prices, session, source = loads.load_session(spark, tables_dir, store, instant, base=loaded)
     if source is not None:
         mart = refresh_derived(store, prices, source=models.fact_stock_daily(source), update=True)
     else:
@@ -188,7 +188,7 @@ def _month_start(day_value: dt.date) -> dt.date:
 
 
 def metrics_slice_refresh(store: TableStore, fact: DataFrame, lookback_days: int = 50) -> DataFrame:
-    """Refresh stored metrics the scheduled way: recompute the last ``lookback_days``
+    """Refresh stored metrics by calendar-day slice: recompute the last ``lookback_days``
     calendar days over the slice alone and upsert every slice row (see
     :func:`incremental.metrics_slice`). Only months from the slice's start are rewritten."""
     target = store.read(METRICS)
@@ -201,9 +201,9 @@ def metrics_slice_refresh(store: TableStore, fact: DataFrame, lookback_days: int
 def features_slice_refresh(store: TableStore, fact: DataFrame, lookback_days: int = 120,
                            empty_bound: dt.date | None = incremental.EMPTY_TABLE_BOUND,
                            require_stats: bool = True) -> DataFrame:
-    """Refresh the stored mart the scheduled way (see :func:`incremental.features_slice`):
+    """Refresh the stored mart by calendar-day slice (see :func:`incremental.features_slice`):
     120 days with non-null statistics by default; 60 days, no statistics filter and no
-    empty-table fallback reproduce the standalone job. Only months from the slice's
+    empty-table fallback give the lighter standalone variant. Only months from the slice's
     start are rewritten."""
     target = store.read(MART)
     latest = target.agg(F.max("trade_date")).first()[0]

@@ -1,4 +1,7 @@
-"""Hand-built inputs for warm-up boundaries, NULLs, zero divisors, ties and calendar edges."""
+"""Hand-built inputs for warm-up boundaries, NULLs, zero divisors, ties and calendar edges.
+
+Every bar, symbol and holiday here is made up for the tests.
+"""
 
 from __future__ import annotations
 
