@@ -63,6 +63,24 @@ MAX_LISTED_TICKERS = 2000
 NARROW = ["ticker", "trade_date", "close", "volume"]
 
 
+REFRESH_LOG = "refresh_log"
+
+
+def loaded_through(store: TableStore) -> dt.datetime | None:
+    """The latest raw ``run_ts`` already merged into the fact, or ``None`` before the first refresh."""
+    if not store.exists(REFRESH_LOG):
+        return None
+    return store.spark.read.parquet(store.path(REFRESH_LOG)).agg(F.max("loaded_through")).first()[0]
+
+
+def record_loaded_through(store: TableStore, newest: dt.datetime) -> None:
+    """Append one row to ``refresh_log``: the raw rows up to ``newest`` are merged."""
+    row = store.spark.createDataFrame([(newest,)], "loaded_through timestamp").withColumn(
+        "refreshed_at", F.current_timestamp()
+    )
+    row.write.mode("append").parquet(store.path(REFRESH_LOG))
+
+
 def refresh_window(prices: DataFrame, since: dt.date, recent_prices: DataFrame | None = None,
                    lookback_days: int = WARMUP_LOOKBACK_DAYS) -> DataFrame:
     """The bars that exact refreshes from ``since`` read: each ticker's bars from ``since``
@@ -114,17 +132,26 @@ def refresh_derived(store: TableStore, prices: DataFrame, source: DataFrame | No
                     update: bool = False, parity: bool = False) -> DataFrame:
     """Refresh fact, then metrics and mart exactly from the earliest changed date; returns the mart.
 
-    ``source`` defaults to the whole raw table (insert-only). The windows read the
-    raw table's bars, which after the fact refresh hold exactly one row per fact
-    key: the latest load of it.
+    ``source`` defaults to the raw rows loaded since the last refresh (the
+    ``run_ts`` watermark in ``refresh_log``; all rows on a first run), merged
+    insert-only. The windows read the raw table's bars, which after the fact
+    refresh hold exactly one row per fact key: the latest load of it.
 
     With ``parity`` calendar-day look-back slices run instead, over the
     refreshed fact as stored: 50 calendar days for metrics and 120 for the mart
     (with non-null statistics), keeping their partial-window and ``prev_close``
     behaviour.
     """
-    source = source if source is not None else models.fact_stock_daily(prices)
+    watermark = loaded_through(store)
+    if source is None:
+        fresh = prices if watermark is None else prices.where(F.col("run_ts") > F.lit(watermark))
+        source = models.fact_stock_daily(fresh)
+        newest = fresh.agg(F.max("run_ts")).first()[0]
+    else:
+        newest = None
     fact, since = refresh_fact(store, source, update)
+    if newest is not None:
+        record_loaded_through(store, newest)
     if parity:
         metrics_slice_refresh(store, fact, 50)
         return features_slice_refresh(store, fact, 120)
