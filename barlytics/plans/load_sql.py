@@ -158,3 +158,21 @@ SELECT * FROM (
   SELECT wl.ticker, CASE WHEN p.usable IS NULL THEN 'absent' WHEN p.usable = 0 THEN 'empty' END AS reason
   FROM wl LEFT JOIN per_symbol p USING (ticker))
 WHERE reason IS NOT NULL"""
+
+SESSION_COVERAGE_SQL = "WITH" + sessions_cte("2015-12-01", "2027-12-31") + """,
+raw AS (SELECT ticker, count(*) AS raw_rows FROM stock_prices GROUP BY ticker),
+keys AS (SELECT DISTINCT ticker, trade_date FROM stock_prices),
+per_ticker AS (
+  SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date,
+         count(*) FILTER (WHERE trade_date IN (SELECT session_date FROM sessions)) AS session_bars,
+         count(*) FILTER (WHERE trade_date NOT IN (SELECT session_date FROM sessions)) AS non_session_bars,
+         count(*) AS bar_count
+  FROM keys GROUP BY ticker
+)
+SELECT p.ticker, first_date, last_date,
+  (SELECT count(*) FROM sessions s WHERE s.session_date BETWEEN p.first_date AND p.last_date) AS sessions,
+  session_bars,
+  (SELECT count(*) FROM sessions s WHERE s.session_date BETWEEN p.first_date AND p.last_date) - session_bars
+    AS missing_sessions,
+  non_session_bars, raw_rows - bar_count AS repeated_loads
+FROM per_ticker p JOIN raw USING (ticker)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions import KEY, pick_one
 from barlytics.operators import calendar, ingest
+from barlytics.operators.bars import latest_bars
 from barlytics.plans.build import open_store
 from barlytics.sources import inputs
 from barlytics.sources.store import MONTH, TableStore, month_of
@@ -234,3 +235,9 @@ def replay_ingest_triggers(spark: SparkSession, tables_dir: str, store: TableSto
         .select("trigger_id", "fired_at", "trigger_kind", "target_session",
                 F.coalesce("bars_loaded", F.lit(0)).cast("bigint").alias("bars_loaded"))
     )
+
+
+def session_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker: sessions covered, missed, bars on non-session days and repeated loads."""
+    prices = inputs.stock_prices(spark, tables_dir)
+    return calendar.session_coverage(prices, latest_bars(prices), inputs.market_holidays(spark, tables_dir))

@@ -256,3 +256,20 @@ def test_second_nightly_refresh_reads_only_new_loads(spark, tmp_path):
     assert refresh.loaded_through(store) == ts2
     assert_same_rows(mart, models.mart_stock_features(latest_bars(prices)).toPandas())
     assert store.read(refresh.FACT).count() == 80
+
+
+def test_sessions_between_counts_like_a_calendar_walk(spark):
+    rng = random.Random(5)
+    closed = sorted({dt.date(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 2000)) for _ in range(60)})
+    closed_weekdays = [d for d in closed if d.weekday() < 5]
+    pairs = []
+    for _ in range(200):
+        a = dt.date(2019, 12, 1) + dt.timedelta(days=rng.randint(0, 2100))
+        pairs.append((a, a + dt.timedelta(days=rng.randint(0, 400))))
+    df = spark.createDataFrame(pairs, "first date, last date")
+    got = [r.n for r in df.select(calendar.sessions_between(F.col("first"), F.col("last"), closed_weekdays)
+                                  .alias("n")).collect()]
+    want = [sum(1 for k in range((b - a).days + 1)
+                if (a + dt.timedelta(days=k)).weekday() < 5 and (a + dt.timedelta(days=k)) not in closed)
+            for a, b in pairs]
+    assert got == want

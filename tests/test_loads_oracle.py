@@ -22,6 +22,7 @@ CASES = [
     (loads.backfill_date, load_sql.BACKFILL_DATE_SQL),
     (loads.missed_sessions, load_sql.MISSED_SESSIONS_SQL),
     (loads.non_session_bars, load_sql.NON_SESSION_BARS_SQL),
+    (loads.session_coverage, load_sql.SESSION_COVERAGE_SQL),
 ]
 
 
