@@ -3,10 +3,11 @@
 ``row_number().over(Window.partitionBy(g).orderBy(...))`` sends every row of a
 group to one task. Here rows are range-partitioned on the full sort key (group
 first), so the range partitioner splits a heavy group across many tasks. The
-sorted partitions are checkpointed to fix their contents; one count per
-(partition, group) gives each slice the offset at which its numbering starts,
-and a single Arrow pass over each partition assigns the numbers. No task holds
-more than a partition, and the driver sees only the counts.
+sorted partitions are checkpointed to fix their contents; a count per
+(partition, group) gives each slice of a group that spans partitions the offset
+at which its numbering starts, and a single Arrow pass over each partition
+assigns the numbers. No task holds more than a partition, and the driver sees
+only the counts of the groups cut by partition boundaries.
 """
 
 from __future__ import annotations
@@ -35,10 +36,14 @@ def row_number_within(df: DataFrame, group: str, order: list[Column], name: str,
     counts = ordered.groupBy(F.spark_partition_id().alias("_pid"), F.col(group).alias("_g")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a group cut by a partition boundary needs an offset, and range
+    # partitioning cuts at most one group per boundary, so this is O(partitions).
+    group_wide = Window.partitionBy("_g")
+    before = group_wide.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    split = counts.withColumn("_parts", F.count(F.lit(1)).over(group_wide)).where(F.col("_parts") > 1)
     offsets = {
         (r["_pid"], r["_g"]): r["_start"]
-        for r in counts.select("_pid", "_g", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")).collect()
+        for r in split.select("_pid", "_g", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")).collect()
     }
     schema = T.StructType([*ordered.schema.fields, T.StructField(name, T.IntegerType())])
 
