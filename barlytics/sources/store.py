@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlytics.session import checkpoint_root
 from barlytics.sources import schemas
 
 MONTH = "trade_month"
@@ -36,6 +37,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Jobs on a store cut lineage with checkpoint(); make sure a shared folder is set.
+        checkpoint_root(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
