@@ -176,3 +176,20 @@ SELECT p.ticker, first_date, last_date,
     AS missing_sessions,
   non_session_bars, raw_rows - bar_count AS repeated_loads
 FROM per_ticker p JOIN raw USING (ticker)"""
+
+TICKER_GAPS_SQL = "WITH" + sessions_cte("2015-12-01", "2027-12-31") + """,
+indexed AS (SELECT session_date, row_number() OVER (ORDER BY session_date) AS pos FROM sessions),
+keys AS (SELECT DISTINCT ticker, trade_date FROM stock_prices),
+pairs AS (
+  SELECT ticker, lag(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS previous_bar,
+         trade_date AS next_bar
+  FROM keys
+),
+gaps AS (
+  SELECT p.ticker, p.previous_bar, p.next_bar, min(i.session_date) AS gap_start, max(i.session_date) AS gap_end,
+         count(*) AS missing_sessions
+  FROM pairs p JOIN indexed i ON i.session_date > p.previous_bar AND i.session_date < p.next_bar
+  WHERE p.previous_bar IS NOT NULL
+  GROUP BY ALL
+)
+SELECT * FROM gaps"""

@@ -241,3 +241,9 @@ def session_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker: sessions covered, missed, bars on non-session days and repeated loads."""
     prices = inputs.stock_prices(spark, tables_dir)
     return calendar.session_coverage(prices, latest_bars(prices), inputs.market_holidays(spark, tables_dir))
+
+
+def ticker_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the runs of sessions missing between consecutive bars: what to backfill."""
+    prices = inputs.stock_prices(spark, tables_dir)
+    return calendar.ticker_gaps(latest_bars(prices), inputs.market_holidays(spark, tables_dir))

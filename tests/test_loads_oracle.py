@@ -23,6 +23,7 @@ CASES = [
     (loads.missed_sessions, load_sql.MISSED_SESSIONS_SQL),
     (loads.non_session_bars, load_sql.NON_SESSION_BARS_SQL),
     (loads.session_coverage, load_sql.SESSION_COVERAGE_SQL),
+    (loads.ticker_gaps, load_sql.TICKER_GAPS_SQL),
 ]
 
 
