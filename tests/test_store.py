@@ -46,3 +46,17 @@ def test_warmup_fallback_by_semi_join_gives_the_same_window(spark, monkeypatch):
     monkeypatch.setattr(refresh, "MAX_LISTED_TICKERS", 0)
     joined = refresh.refresh_window(prices, since, lookback_days=20)
     assert_same_rows(joined, listed.toPandas())
+
+
+def test_evening_run_without_rows_skips_the_load_but_still_screens(spark, tmp_path):
+    from barlytics.operators import screens
+
+    folder = tables_dir("sf0.001")
+    store = TableStore(spark, str(tmp_path / "store"))
+    # nothing has landed for the session before this instant, so nothing is loaded
+    screened = refresh.daily_close_run(spark, folder, now="2026-01-05 22:30:00", store=store)
+    assert not store.exists("stock_prices")
+    assert store.exists("quality_report") and store.spark.read.parquet(store.path("quality_report")).count() == 5
+    prices = inputs.stock_prices(spark, folder)
+    want = screens.daily_stock_screener(models.mart_stock_features(latest_bars(prices)))
+    assert_same_rows(screened, want.toPandas())
