@@ -12,7 +12,6 @@ only the counts of the groups cut by partition boundaries.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -16,7 +16,7 @@ from barlytics.operators import calendar, ingest
 from barlytics.operators.bars import latest_bars
 from barlytics.plans.build import open_store
 from barlytics.sources import inputs
-from barlytics.sources.store import MONTH, TableStore, month_of
+from barlytics.sources.store import TableStore, month_of
 
 log = logging.getLogger(__name__)
 
