@@ -18,10 +18,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "barlytics",
+def build_session(master: str | None = None, app_name: str = "barlytics",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """Return a session configured the way the jobs expect (UTC, AQE on)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Return a session configured the way the jobs expect (UTC, AQE on).
+
+    ``master`` is left to ``spark-submit`` or the environment unless given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
