@@ -125,14 +125,14 @@ def pick_one(df: DataFrame, by: list[str], order: list[Column], largest: bool =
     """One row per ``by`` group: the row whose ``order`` values are largest (or smallest).
 
     ``order`` is compared left to right with NULL lowest; any remaining tie is
-    broken by the row's own values, so the choice does not depend on row order.
-    This is an aggregate (``max``/``min`` of a struct), so Spark combines rows
-    map-side before the shuffle and a group holding millions of copies costs one
-    row per map task, not one giant task.
+    broken by the row's other columns, so the choice does not depend on row
+    order. Written as ``row_number() == 1``, which Spark plans with a partial
+    group limit before the shuffle: each map task keeps one row per group, so a
+    group holding millions of copies costs one row per task, not one giant task.
     """
-    packed = F.struct(
-        *[o.alias(f"_k{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in df.columns]).alias("_row"),
-    )
-    best = F.max(packed) if largest else F.min(packed)
-    return df.groupBy(*by).agg(best.alias("_pick")).select("_pick._row.*")
+    def direction(c: Column) -> Column:
+        return c.desc_nulls_last() if largest else c.asc_nulls_first()
+
+    rest = [F.col(c) for c in df.columns if c not in by]
+    w = Window.partitionBy(*by).orderBy(*[direction(o) for o in order], *[direction(c) for c in rest])
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")

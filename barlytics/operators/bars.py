@@ -14,7 +14,8 @@ def latest_bars(prices: DataFrame) -> DataFrame:
     The row with the greatest ``run_ts`` is kept; ties go to the greatest close,
     then open, high, low and volume, with NULL and NaN lowest. All columns are
     copied unchanged, and rows dated on holidays stay. Applying it twice gives
-    the same table.
+    the same table. Copies are cut to one per key in each map task before the
+    shuffle (see :func:`pick_one`).
     """
     order = [
         F.col("run_ts"),

@@ -38,16 +38,22 @@ def test_reports_run_without_python_udfs(spark, sf0001, job):
 
 @pytest.mark.parametrize("job", [reports.top_daily_gainers, reports.highest_volume_days, reports.lowest_volume_days])
 def test_per_group_top_k_limits_rows_before_the_shuffle(spark, sf0001, job):
-    text = plan(job(spark, sf0001))
-    tree = text.split("\n\n")[0]
-    limit_lines = [i for i, line in enumerate(tree.splitlines()) if "WindowGroupLimit" in line]
-    assert len(limit_lines) == 2, tree
-
-
-def test_deduplication_combines_map_side(spark, sf0001):
-    tree = plan(reports.bars(spark, sf0001)).split("\n\n")[0]
-    assert tree.count("SortAggregate") + tree.count("HashAggregate") == 2
-    assert tree.count("Exchange") == 1
+    tree = plan(job(spark, sf0001)).split("\n\n")[0].splitlines()
+    # every shuffle here (deduplication, then the ranking) sits between a partial
+    # and a final group limit
+    limits = [i for i, line in enumerate(tree) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
+    assert len(exchanges) == 2 and len(limits) == 4, tree
+    for e in exchanges:
+        assert e - 2 in limits and e + 1 in limits, tree
+
+
+def test_deduplication_limits_copies_map_side(spark, sf0001):
+    tree = plan(reports.bars(spark, sf0001)).split("\n\n")[0].splitlines()
+    limits = [i for i, line in enumerate(tree) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
+    assert len(limits) == 2 and len(exchanges) == 1
+    assert limits[0] < exchanges[0] < limits[1]
 
 
 def test_stacked_ticker_windows_share_one_exchange(spark, sf0001):
