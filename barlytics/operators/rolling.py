@@ -109,53 +109,31 @@ def _percentile_schema(names) -> T.StructType:
     return T.StructType([T.StructField(name, T.DoubleType()) for name in names])
 
 
-def exact_percentiles(values: DataFrame, column: str,
-                      percentiles=PERCENTILE_COLUMNS) -> DataFrame:
-    """Exact continuous percentiles of ``column`` as one row, computed without one big task.
-
-    The non-null values are range-sorted across the cluster and checkpointed so
-    the partition boundaries are fixed; a per-partition count (one number per
-    partition) locates the global positions ``p * (n - 1)``, and each partition
-    returns only the handful of values at those positions. No task or driver
-    ever holds more than a partition of values, unlike ``percentile()``, which
-    buffers every distinct value of the group in one task.
+def values_at_ranks(values: DataFrame, ranks: list[int]) -> dict[int, float]:
+    """The values at the given 0-based ranks of column ``v`` in ascending order.
+
+    The values are range-sorted across the cluster and checkpointed so the
+    partition boundaries are fixed; a per-partition count (one number per
+    partition) locates each rank, and each partition returns only the values at
+    its ranks. No task or driver holds more than a partition of values.
     """
-    spark = values.sparkSession
-    checkpoint_root(spark)
-    names = [name for name, _ in percentiles]
-    ordered = (
-        values.select(F.col(column).cast("double").alias("v"))
-        .where(F.col("v").isNotNull())
-        .orderBy("v")
-        .checkpoint(eager=True)
-    )
+    checkpoint_root(values.sparkSession)
+    ordered = values.select("v").orderBy("v").checkpoint(eager=True)
     counts = {
         row["pid"]: row["n"]
         for row in ordered.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    total = sum(counts.values())
-    if total == 0:
-        return spark.createDataFrame([tuple(None for _ in names)], _percentile_schema(names))
-
-    wanted = set()
-    positions = {}
-    for name, p in percentiles:
-        pos = p * (total - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        positions[name] = (lo, hi, pos - lo)
-        wanted.update((lo, hi))
     starts, offset = {}, 0
     for pid in sorted(counts):
         starts[pid] = offset
         offset += counts[pid]
     local = {}
-    for g in sorted(wanted):
+    for g in sorted(set(ranks)):
         pid = max(p for p in starts if starts[p] <= g and counts[p] > 0)
         local.setdefault(pid, []).append((g, g - starts[pid]))
 
     def take_positions(batches):
-        pid = TaskContext.get().partitionId()
-        targets = local.get(pid, [])
+        targets = local.get(TaskContext.get().partitionId(), [])
         seen = 0
         for pdf in batches:
             size = len(pdf)
@@ -165,14 +143,66 @@ def exact_percentiles(values: DataFrame, column: str,
                                     "v": [float(pdf["v"].iloc[j]) for _, j in hits]})
             seen += size
 
-    found = {
-        row["g"]: row["v"]
-        for row in ordered.mapInPandas(take_positions, "g long, v double").collect()
-    }
+    return {row["g"]: row["v"] for row in ordered.mapInPandas(take_positions, "g long, v double").collect()}
+
+
+def exact_percentiles(values: DataFrame, column: str, percentiles=PERCENTILE_COLUMNS,
+                      accuracy: int = 10000) -> DataFrame:
+    """Exact continuous percentiles of ``column`` as one row, without sorting every value.
+
+    For ``p`` the value sits at position ``p * (n - 1)`` of the sorted values,
+    interpolated between its two neighbouring ranks. One aggregate pass gives
+    ``n`` and ``percentile_approx`` brackets a little wider than its rank error
+    around each target. A second pass counts the values below each bracket and
+    keeps only the values inside it (a fraction of about ``4 / accuracy`` of the
+    data per percentile), which alone are sorted to pick the exact ranks. If a
+    target rank is not inside its bracket, the full sort is used instead, so the
+    result is exact in every case. Unlike ``percentile()``, no task buffers all
+    the values of the group.
+    """
+    spark = values.sparkSession
+    names = [name for name, _ in percentiles]
+    vals = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    eps = 2.0 / accuracy
+    probs = [q for _, p in percentiles for q in (max(0.0, p - eps), min(1.0, p + eps))]
+    first = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("q")).first()
+    total = first["n"]
+    if total == 0:
+        return spark.createDataFrame([tuple(None for _ in names)], _percentile_schema(names))
+
+    wanted = {}
+    for name, p in percentiles:
+        pos = p * (total - 1)
+        wanted[name] = (math.floor(pos), math.ceil(pos), pos - math.floor(pos))
+    brackets = list(zip(first["q"][0::2], first["q"][1::2]))
+    stats = vals.agg(*[
+        expr for i, (lo, hi) in enumerate(brackets) for expr in (
+            F.count_if(F.col("v") < lo).alias(f"below_{i}"),
+            F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias(f"inside_{i}"),
+        )
+    ]).first()
+    found: dict[tuple[int, int], float] = {}
+    for i, (name, _) in enumerate(percentiles):
+        lo_rank, hi_rank, _ = wanted[name]
+        below, inside = stats[f"below_{i}"], stats[f"inside_{i}"]
+        if below <= lo_rank and hi_rank < below + inside:
+            lo, hi = brackets[i]
+            band = vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
+            picked = values_at_ranks(band, [lo_rank - below, hi_rank - below])
+            found[(i, lo_rank)] = picked[lo_rank - below]
+            found[(i, hi_rank)] = picked[hi_rank - below]
+    missing = [i for i, (name, _) in enumerate(percentiles) if (i, wanted[name][0]) not in found]
+    if missing:
+        ranks = [r for i in missing for r in wanted[percentiles[i][0]][:2]]
+        picked = values_at_ranks(vals, ranks)
+        for i in missing:
+            lo_rank, hi_rank, _ = wanted[percentiles[i][0]]
+            found[(i, lo_rank)], found[(i, hi_rank)] = picked[lo_rank], picked[hi_rank]
     result = []
-    for name in names:
-        lo, hi, frac = positions[name]
-        result.append(found[lo] + (found[hi] - found[lo]) * frac)
+    for i, (name, _) in enumerate(percentiles):
+        lo_rank, hi_rank, frac = wanted[name]
+        low, high = found[(i, lo_rank)], found[(i, hi_rank)]
+        result.append(low + (high - low) * frac)
     return spark.createDataFrame([tuple(result)], _percentile_schema(names))
 
 

@@ -273,3 +273,12 @@ def test_sessions_between_counts_like_a_calendar_walk(spark):
                 if (a + dt.timedelta(days=k)).weekday() < 5 and (a + dt.timedelta(days=k)) not in closed)
             for a, b in pairs]
     assert got == want
+
+
+def test_exact_percentiles_full_sort_fallback_matches_numpy(spark):
+    values = [float(v % 17) for v in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    # an accuracy of 1 gives brackets that may miss the target ranks, exercising the full sort
+    got = rolling.exact_percentiles(df, "v", accuracy=1).collect()[0]
+    expected = np.percentile(np.array(values), [50, 75, 90, 95])
+    assert [got.median, got.p75, got.p90, got.p95] == pytest.approx(list(expected))
