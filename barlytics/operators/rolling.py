@@ -109,16 +109,16 @@ def _percentile_schema(names) -> T.StructType:
     return T.StructType([T.StructField(name, T.DoubleType()) for name in names])
 
 
-def values_at_ranks(values: DataFrame, ranks: list[int]) -> dict[int, float]:
-    """The values at the given 0-based ranks of column ``v`` in ascending order.
+def values_at_ranks(values: DataFrame, ranks: list[int], order: tuple[str, ...] = ("v",)) -> dict[int, float]:
+    """The values of column ``v`` at the given 0-based ranks of the rows sorted by ``order``.
 
-    The values are range-sorted across the cluster and checkpointed so the
+    The rows are range-sorted across the cluster and checkpointed so the
     partition boundaries are fixed; a per-partition count (one number per
     partition) locates each rank, and each partition returns only the values at
     its ranks. No task or driver holds more than a partition of values.
     """
     checkpoint_root(values.sparkSession)
-    ordered = values.select("v").orderBy("v").checkpoint(eager=True)
+    ordered = values.select(*order if "v" in order else (*order, "v")).orderBy(*order).checkpoint(eager=True)
     counts = {
         row["pid"]: row["n"]
         for row in ordered.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -161,8 +161,13 @@ def exact_percentiles(values: DataFrame, column: str, percentiles=PERCENTILE_COL
     the values of the group.
     """
     spark = values.sparkSession
+    checkpoint_root(spark)
     names = [name for name, _ in percentiles]
-    vals = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    # The values are read several times below; materialise them once.
+    vals = (
+        values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+        .checkpoint(eager=True)
+    )
     eps = 2.0 / accuracy
     probs = [q for _, p in percentiles for q in (max(0.0, p - eps), min(1.0, p + eps))]
     first = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("q")).first()
@@ -181,17 +186,27 @@ def exact_percentiles(values: DataFrame, column: str, percentiles=PERCENTILE_COL
             F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias(f"inside_{i}"),
         )
     ]).first()
-    found: dict[tuple[int, int], float] = {}
+    covered = []
     for i, (name, _) in enumerate(percentiles):
         lo_rank, hi_rank, _ = wanted[name]
         below, inside = stats[f"below_{i}"], stats[f"inside_{i}"]
         if below <= lo_rank and hi_rank < below + inside:
+            covered.append(i)
+    found: dict[tuple[int, int], float] = {}
+    if covered:
+        # All brackets in one sort: rows ordered by (bracket, value), ranks offset per bracket.
+        bands = None
+        offsets, start = {}, 0
+        for i in covered:
             lo, hi = brackets[i]
-            band = vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
-            picked = values_at_ranks(band, [lo_rank - below, hi_rank - below])
-            found[(i, lo_rank)] = picked[lo_rank - below]
-            found[(i, hi_rank)] = picked[hi_rank - below]
-    missing = [i for i, (name, _) in enumerate(percentiles) if (i, wanted[name][0]) not in found]
+            band = vals.where((F.col("v") >= lo) & (F.col("v") <= hi)).withColumn("band", F.lit(i))
+            bands = band if bands is None else bands.unionByName(band)
+            offsets[i] = start - stats[f"below_{i}"]
+            start += stats[f"inside_{i}"]
+        ranks = {(i, r): offsets[i] + r for i in covered for r in wanted[percentiles[i][0]][:2]}
+        picked = values_at_ranks(bands, list(ranks.values()), order=("band", "v"))
+        found.update({key: picked[g] for key, g in ranks.items()})
+    missing = [i for i in range(len(percentiles)) if i not in covered]
     if missing:
         ranks = [r for i in missing for r in wanted[percentiles[i][0]][:2]]
         picked = values_at_ranks(vals, ranks)
