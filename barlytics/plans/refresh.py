@@ -41,13 +41,21 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) ->
 
     Insert-only by default: source rows whose key the fact lacks are appended,
     repeats included, and existing keys keep their values. With ``update`` the
-    source (one row per key) also replaces existing keys. ``since`` is the
-    earliest date inserted or changed (``None`` when nothing changed); only the
-    months holding changes are rewritten.
+    source (one row per key) also replaces existing keys whose values differ.
+    ``since`` is the earliest date inserted or changed (``None`` when nothing
+    changed); only the months holding changes are rewritten.
     """
     fact = store.read(FACT)
     src = source.select(*models.FACT_COLUMNS)
-    changes = src if update else src.join(fact.select(*KEY).distinct(), KEY, "left_anti")
+    if update:
+        # Unchanged rows are not changes: a source row equal (NULL-safe) to the only
+        # fact row of its key needs no write; repeated fact keys are rewritten.
+        single = fact.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
+        held_once = fact.join(single, KEY, "left_semi")
+        same = [src[c].eqNullSafe(held_once[c]) for c in models.FACT_COLUMNS]
+        changes = src.join(held_once, same, "left_anti")
+    else:
+        changes = src.join(fact.select(*KEY).distinct(), KEY, "left_anti")
     changes = changes.checkpoint(eager=True)
     months = sorted(r[0] for r in changes.select(month_of("trade_date")).distinct().collect())
     if not months:

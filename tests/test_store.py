@@ -60,3 +60,22 @@ def test_evening_run_without_rows_skips_the_load_but_still_screens(spark, tmp_pa
     prices = inputs.stock_prices(spark, folder)
     want = screens.daily_stock_screener(models.mart_stock_features(latest_bars(prices)))
     assert_same_rows(screened, want.toPandas())
+
+
+def test_fact_update_writes_only_changed_months(spark, tmp_path):
+    prices = inputs.stock_prices(spark, tables_dir("sf0.001"))
+    bars = models.fact_stock_daily(latest_bars(prices))
+    stale_day = dt.date(2026, 2, 20)
+    stale = bars.withColumn("close", F.when(F.col("trade_date") == F.lit(stale_day), F.col("close") * 1.01)
+                            .otherwise(F.col("close")))
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.write(refresh.FACT, stale)
+    before = month_files(store, refresh.FACT)
+    fact, since = refresh.refresh_fact(store, bars, update=True)
+    after = month_files(store, refresh.FACT)
+    assert since == stale_day
+    changed = {m for m in after if before.get(m) != after[m]}
+    assert changed == {"trade_month=2026-02"}
+    assert_same_rows(fact, bars.toPandas())
+    _, again = refresh.refresh_fact(store, bars, update=True)
+    assert again is None
