@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions import KEY, pick_one
@@ -207,10 +207,16 @@ def replay_ingest_triggers(spark: SparkSession, tables_dir: str, store: TableSto
     Each trigger loads, for its target session, the first-landed usable bar per
     watchlist symbol among the files landed by its instant. The first-landed bar
     of a (session, symbol) never changes once it has landed, so the replay is set
-    based: a trigger loads a (session, symbol) when that bar landed by its
-    instant, and the final raw table takes, per key, the bar with the ``run_ts``
-    of the last trigger that loaded it. Writes the final raw table and returns
-    one row per trigger with its target session and the number of bars loaded.
+    based and never pairs triggers with bars:
+
+    * the final raw table takes each bar stamped with the last trigger of its
+      session, when that trigger fired after the bar landed (one trigger per
+      session joins the bars);
+    * a trigger's count of bars loaded is a running sum, per session, of bars
+      landed per landing instant, read at the trigger's instant.
+
+    Writes the final raw table and returns one row per trigger with its target
+    session and the number of bars it loaded.
     """
     store = open_store(spark, store)
     triggers = inputs.ingest_triggers(spark, tables_dir)
@@ -218,32 +224,37 @@ def replay_ingest_triggers(spark: SparkSession, tables_dir: str, store: TableSto
     usable = ingest.landing_rows(inputs.bar_landing(spark, tables_dir)).where(~ingest.all_missing())
     usable = usable.join(watchlist(spark, tables_dir), "ticker", "left_semi")
     first = ingest.first_landed(usable)
-    loads = targets.join(
-        first, (F.col("trade_date") == F.col("target_session")) & (F.col("landed_at") <= F.col("fired_at"))
+
+    last_trigger = pick_one(
+        targets.where(F.col("target_session").isNotNull()), ["target_session"],
+        [F.col("fired_at"), F.col("trigger_id")], largest=True,
+    )
+    loaded = first.join(last_trigger, F.col("trade_date") == F.col("target_session")).where(
+        F.col("landed_at") <= F.col("fired_at")
+    )
+    upsert_into_store(store, "stock_prices", ingest.to_price_rows(loaded, F.col("fired_at")),
+                      base=inputs.stock_prices(spark, tables_dir))
+
+    # Landings first at equal instants: a bar landed exactly when a trigger fired is loaded by it.
+    landings = first.groupBy(F.col("trade_date").alias("session"), F.col("landed_at").alias("at")).agg(
+        F.count(F.lit(1)).alias("bars")
+    ).select("session", "at", "bars", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("trigger_id"))
+    starts = targets.where(F.col("target_session").isNotNull()).select(
+        F.col("target_session").alias("session"), F.col("fired_at").alias("at"),
+        F.lit(0).cast("long").alias("bars"), F.lit(1).alias("kind"), "trigger_id",
     )
-    latest_load = pick_one(
-        loads.select(*KEY, "fired_at", "trigger_id", "open", "high", "low", "close", "volume", "landed_at",
-                     "file_name"),
-        KEY, [F.col("fired_at"), F.col("trigger_id")], largest=True,
+    running = Window.partitionBy("session").orderBy("at", "kind", "trigger_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    counted = (
+        landings.unionByName(starts)
+        .withColumn("bars_loaded", F.sum("bars").over(running))
+        .where(F.col("kind") == 1)
+        .select("trigger_id", "bars_loaded")
     )
-    source = ingest.to_price_rows(latest_load, F.col("fired_at"))
-    upsert_into_store(store, "stock_prices", source, base=inputs.stock_prices(spark, tables_dir))
-    per_trigger = loads.groupBy("trigger_id").agg(F.count(F.lit(1)).alias("bars_loaded"))
     return (
         targets.join(triggers.select("trigger_id", "trigger_kind"), "trigger_id")
-        .join(per_trigger, "trigger_id", "left")
+        .join(counted, "trigger_id", "left")
         .select("trigger_id", "fired_at", "trigger_kind", "target_session",
                 F.coalesce("bars_loaded", F.lit(0)).cast("bigint").alias("bars_loaded"))
     )
-
-
-def session_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ticker: sessions covered, missed, bars on non-session days and repeated loads."""
-    prices = inputs.stock_prices(spark, tables_dir)
-    return calendar.session_coverage(prices, latest_bars(prices), inputs.market_holidays(spark, tables_dir))
-
-
-def ticker_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ticker, the runs of sessions missing between consecutive bars: what to backfill."""
-    prices = inputs.stock_prices(spark, tables_dir)
-    return calendar.ticker_gaps(latest_bars(prices), inputs.market_holidays(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 import tempfile
 
 import numpy as np
@@ -60,7 +61,7 @@ def brute_force_replay(folder: str):
             vals[4] = None if vals[4] is None else int(np.trunc(vals[4]))
             table[(r.ticker, r.trade_date)] = [(r.ticker, r.trade_date, *vals, trig.fired_at)]
         report[trig.trigger_id] = (day, len(src))
-    return report, sorted(row for rows in table.values() for row in rows)
+    return report, [row for rows in table.values() for row in rows]
 
 
 def test_replay_equals_sequential_daily_loads(spark):
@@ -72,12 +73,12 @@ def test_replay_equals_sequential_daily_loads(spark):
     assert got_report == want_report
     got = store.read("stock_prices").toPandas()
     got["run_ts"] = pd.to_datetime(got["run_ts"]).dt.tz_localize("UTC")
-    got_rows = sorted(
+    got_rows = [
         tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in row)
         for row in got.astype(object).where(got.notna(), None).itertuples(index=False)
-    )
+    ]
     assert len(got_rows) == len(want_rows)
-    assert _normalised(got_rows) == _normalised(want_rows)
+    assert Counter(_normalised(got_rows)) == Counter(_normalised(want_rows))
 
 
 def _normalised(rows):
