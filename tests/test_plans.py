@@ -75,3 +75,9 @@ def test_date_range_is_pushed_into_the_landing_scan(spark, sf0001):
 
 def test_holiday_lookup_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan(loads.non_session_bars(spark, sf0001))
+
+
+def test_trend_screen_on_a_date_prunes_later_bars_at_the_scan(spark, sf0001):
+    text = plan(reports.trend_signals_on(spark, sf0001))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert any("LessThanOrEqual(trade_date" in line for line in pushed), pushed
