@@ -6,7 +6,10 @@ keyword arguments carry the report parameters and their usual values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlytics.operators import models, periods, ranking, rolling, screens, streaks
 from barlytics.operators.bars import latest_bars
@@ -123,5 +126,12 @@ def trend_signals_on(spark: SparkSession, tables_dir: str, on: str = "2026-02-19
 
 
 def daily_stock_screener(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
-    """The breakout screener over the feature mart built from the bars (latest date by default)."""
-    return screens.daily_stock_screener(models.mart_stock_features(bars(spark, tables_dir)), as_of)
+    """The breakout screener over the feature mart built from the bars (latest date by default).
+
+    Mart rows of a date depend only on that date and earlier bars, so for a given
+    ``as_of`` later bars are dropped before the mart is built.
+    """
+    source = bars(spark, tables_dir)
+    if as_of is not None:
+        source = source.where(F.col("trade_date") <= F.lit(dt.date.fromisoformat(as_of)))
+    return screens.daily_stock_screener(models.mart_stock_features(source), as_of)

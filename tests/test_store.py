@@ -79,3 +79,12 @@ def test_fact_update_writes_only_changed_months(spark, tmp_path):
     assert_same_rows(fact, bars.toPandas())
     _, again = refresh.refresh_fact(store, bars, update=True)
     assert again is None
+
+
+def test_screener_for_a_past_date_equals_screening_the_full_mart(spark):
+    from barlytics.operators import screens
+    from barlytics.plans import reports
+
+    folder = tables_dir("sf0.01")
+    full = screens.daily_stock_screener(models.mart_stock_features(reports.bars(spark, folder)), "2026-03-05")
+    assert_same_rows(reports.daily_stock_screener(spark, folder, as_of="2026-03-05"), full.toPandas())
