@@ -86,7 +86,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, min_words: int = 50, max_char_distance: float = 0.25,
-                  max_word_distance: float = 0.45) -> DataFrame:
+                  max_word_distance: float = 0.33) -> DataFrame:
     """Counts, distances and a verdict for each row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     ``base_failed`` is true for fewer than 10 words, or if over a fifth of the words lie in repeated 5-word windows.

@@ -104,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, ordinary_documents: int = 8000, toxi
         F.get("words", i - 1), F.get("words", i + 1)).alias("context")))
     contexts = (
         texts.select("toxic", F.filter(words, lambda w: w != "").alias("words"))
-        .select("toxic", F.explode(F.array_distinct(around)).alias("use")).select("toxic", "use.*").distinct()
+        .select("toxic", F.explode(around).alias("use")).select("toxic", "use.*").distinct()
         .groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary"))
         .where(F.octet_length("word") <= LONGEST).checkpoint()
     )
