@@ -98,9 +98,6 @@ def banded_edits(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[int,
     Row i of the table covers text places i to i + band, as a match runs along the region's diagonals.
     """
     width = text.size - passage.size + 1
-    if width <= 0:
-        text = np.append(text, np.zeros(1 - width, text.dtype))  # code point 0 is in no normal form
-        width = 1
     slots = np.arange(width)
     row = np.zeros(width, np.int64)  # the match may start anywhere
     for i, char in enumerate(passage):
@@ -121,8 +118,10 @@ def find_passages(text: str, block: Block, seen: np.ndarray) -> list[tuple[int,
         most, size = int(block.edits[item]), len(block.texts[item])
         if best.get(item, (most + 1,))[0] == 0:
             continue
-        start = max(diagonal - most, 0)
-        edits, end = banded_edits(codes(block.texts[item]), chars[start:diagonal + 3 * (most + 1) + size], most)
+        # The band's diagonals and as many on either side as there may be edits, also where the text has ended.
+        start, stop = diagonal - most, diagonal + 3 * most + 2 + size
+        region = np.pad(chars[max(start, 0):max(stop, 0)], (max(-start, 0), max(stop - chars.size, 0)))
+        edits, end = banded_edits(codes(block.texts[item]), region, most)
         if edits <= most:
             best[item] = min(best.get(item, (most + 1, 0, 0)), (edits, max(start + end - size, 0), count))
     return [(block.ids[item], start, edits, count) for item, (edits, start, count) in best.items()]
