@@ -128,12 +128,12 @@ def test_quality_counts_and_verdicts(spark):
     letters = str.maketrans("w0123456789", "abcdefghijk")
     common = divergence.COMMON_WORDS["en"].split()
     plain = [" ".join(common[int(w[1:]) % 21] if i % 2 else w.translate(letters) for i, w in enumerate(prose(120, k).split()))
-             for k in range(3)]
+             for k in range(20)]
     loud = plain[0].upper().replace(" ", "!! ")
     texts = [*ODD_TEXTS, *plain, loud, "x y z v w " * 20, "a b\n a b\n\n \na b\n#|&"]
     rows = {r["doc_id"]: r for r in divergence.quality_rules(documents(spark, texts)).collect()}
     n = len(ODD_TEXTS)
-    assert [rows[n + i]["kept"] for i in range(5)] == [True, True, True, False, False]
+    assert [rows[n + i]["kept"] for i in range(22)] == [True] * 20 + [False] * 2
     for doc_id, text in enumerate(texts):
         words, row = WORD.findall(text or ""), rows[doc_id]
         windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
