@@ -106,18 +106,17 @@ def to_price_rows(rows: DataFrame, run_ts: Column | dt.datetime | str) -> DataFr
 
 
 def skipped_tickers(watchlist: DataFrame, wide: DataFrame) -> DataFrame:
-    """Watchlist symbols without a usable vendor bar: ``absent`` (no column) or ``empty``."""
-    per_symbol = vendor_rows(wide).groupBy("ticker").agg(
-        F.max(F.when(~all_missing(), 1).otherwise(0)).alias("_usable")
-    )
+    """Watchlist symbols without a usable vendor bar: ``absent`` (no column) or ``empty``.
+
+    A column counts even when the download has no rows.
+    """
+    columns = [(c,) for c in wide.columns if c != "trade_date"]
+    present = wide.sparkSession.createDataFrame(columns, "_column string").select(
+        column_symbol(F.col("_column")).alias("ticker"), F.lit(True).alias("_present")).distinct()
+    usable = vendor_rows(wide).where(~all_missing()).select("ticker").distinct()
     return (
-        watchlist.select("ticker")
-        .join(per_symbol, "ticker", "left")
-        .select(
-            "ticker",
-            F.when(F.col("_usable").isNull(), "absent").when(F.col("_usable") == 0, "empty").alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
+        watchlist.select("ticker").join(usable, "ticker", "left_anti").join(present, "ticker", "left")
+        .select("ticker", F.when(F.col("_present"), "empty").otherwise("absent").alias("reason"))
     )
 
 

@@ -16,7 +16,7 @@ from barlytics.operators import calendar, ingest
 from barlytics.operators.bars import latest_bars
 from barlytics.plans.build import open_store
 from barlytics.sources import inputs
-from barlytics.sources.store import TableStore, month_of
+from barlytics.sources.store import TableStore, month_key, month_of
 
 log = logging.getLogger(__name__)
 
@@ -89,11 +89,15 @@ def upsert_into_store(store: TableStore, name: str, source: DataFrame,
 
     When the store holds the table, only the months the source touches are read
     and rewritten. Otherwise ``base`` (the table's current contents, from
-    wherever they live) is upserted and written whole.
+    wherever they live) is upserted and written whole. Before the raw price table is
+    written, the dates of ``source`` are noted as stale for a fact table built on it.
     """
     source = source.checkpoint(eager=True)
+    dates = [r[0] for r in source.select("trade_date").distinct().collect()]
+    if name == "stock_prices" and store.exists("fact_stock_daily"):
+        store.mark_stale(["fact_stock_daily"], dates)
     if store.exists(name):
-        months = [r[0] for r in source.select(month_of("trade_date")).distinct().collect()]
+        months = sorted({month_key(d) for d in dates})
         if not months:
             return store.read(name)
         current = store.read(name, from_month=min(months))

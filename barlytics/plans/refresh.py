@@ -4,6 +4,10 @@ Refreshes are exact: the fact takes the new or changed raw rows, and metrics and
 mart are recomputed from the earliest changed date (``since``) with each ticker's
 preceding bars as warm-up, so they always equal a full rebuild. Only the months
 from ``since`` on are rewritten.
+
+A table's stale dates are noted in the store before the write that makes them
+stale, and cleared after the table's own write. A run that fails in between is
+completed by the next one, however late the rows and whatever their ``run_ts``.
 """
 
 from __future__ import annotations
@@ -33,7 +37,10 @@ def build_tables(store: TableStore, prices: DataFrame) -> DataFrame:
     store.write(FACT, models.fact_stock_daily(prices))
     bars = latest_bars(prices)
     store.write(METRICS, models.stock_daily_metrics(bars))
-    return store.write(MART, models.mart_stock_features(bars))
+    mart = store.write(MART, models.mart_stock_features(bars))
+    for table in (FACT, METRICS, MART):
+        store.mark_refreshed(table, store.stale_dates(table))
+    return mart
 
 
 def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) -> tuple[DataFrame, dt.date | None]:
@@ -43,11 +50,14 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) ->
     repeats included, and existing keys keep their values. With ``update`` the
     source (one row per key) also replaces existing keys whose values differ.
     ``since`` is the earliest date inserted or changed (``None`` when nothing
-    changed); only the months holding changes are rewritten.
+    changed); only the months holding changes are rewritten. The changed dates are
+    noted as stale for metrics and mart before the fact is written.
     """
     fact = store.read(FACT)
     src = source.select(*models.FACT_COLUMNS)
     if update:
+        src = src.checkpoint(eager=True)
+        fact = store.read(FACT, dates=[r[0] for r in src.select("trade_date").distinct().collect()])
         # Unchanged rows are not changes: a source row equal (NULL-safe) to the only
         # fact row of its key needs no write; repeated fact keys are rewritten.
         single = fact.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
@@ -57,38 +67,20 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) ->
     else:
         changes = src.join(fact.select(*KEY).distinct(), KEY, "left_anti")
     changes = changes.checkpoint(eager=True)
-    months = sorted(r[0] for r in changes.select(month_of("trade_date")).distinct().collect())
-    if not months:
-        return fact, None
-    since = changes.agg(F.min("trade_date")).first()[0]
+    dates = sorted(r[0] for r in changes.select("trade_date").distinct().collect())
+    if not dates:
+        return store.read(FACT), None
+    months, since = sorted({month_key(d) for d in dates}), dates[0]
+    store.mark_stale([METRICS, MART], dates)
     current = store.read(FACT, from_month=months[0]).where(month_of("trade_date").isin(months))
     merged = upsert(current, changes) if update else current.unionByName(changes)
     return store.replace_months(FACT, merged), since
 
 
 WARMUP_LOOKBACK_DAYS = 150
-MAX_LISTED_TICKERS = 2000
 NARROW = ["ticker", "trade_date", "close", "volume"]
 
 
-REFRESH_LOG = "refresh_log"
-
-
-def loaded_through(store: TableStore) -> dt.datetime | None:
-    """The latest raw ``run_ts`` already merged into the fact, or ``None`` before the first refresh."""
-    if not store.exists(REFRESH_LOG):
-        return None
-    return store.spark.read.parquet(store.path(REFRESH_LOG)).agg(F.max("loaded_through")).first()[0]
-
-
-def record_loaded_through(store: TableStore, newest: dt.datetime) -> None:
-    """Append one row to ``refresh_log``: the raw rows up to ``newest`` are merged."""
-    row = store.spark.createDataFrame([(newest,)], "loaded_through timestamp").withColumn(
-        "refreshed_at", F.current_timestamp()
-    )
-    row.write.mode("append").parquet(store.path(REFRESH_LOG))
-
-
 def refresh_window(prices: DataFrame, since: dt.date, recent_prices: DataFrame | None = None,
                    lookback_days: int = WARMUP_LOOKBACK_DAYS) -> DataFrame:
     """The bars that exact refreshes from ``since`` read: each ticker's bars from ``since``
@@ -99,21 +91,15 @@ def refresh_window(prices: DataFrame, since: dt.date, recent_prices: DataFrame |
     the date filter sits below the deduplication, so only that slice of the raw
     table is scanned (``recent_prices`` may already be pruned to it, for example
     by month partitions). Tickers whose warm-up does not fit there (new listings,
-    long gaps, runs of NULL closes) are warmed up from their full history, read
-    with a ticker filter that Parquet can push down.
+    long gaps, runs of NULL closes) are warmed up from their full history.
     """
     start = since - dt.timedelta(days=lookback_days)
     recent_raw = (recent_prices if recent_prices is not None else prices).where(F.col("trade_date") >= F.lit(start))
     recent = latest_bars(recent_raw.select(*prices.columns)).select(*NARROW)
     warm, short = incremental.bounded_warmup(recent, since)
     parts = [warm, recent.where(F.col("trade_date") >= F.lit(since))]
-    n_short = short.count()
-    if n_short:
-        older = prices.where(F.col("trade_date") < F.lit(since))
-        if n_short <= MAX_LISTED_TICKERS:
-            older = older.where(F.col("ticker").isin([r[0] for r in short.collect()]))
-        else:
-            older = older.join(short, "ticker", "left_semi")
+    if not short.isEmpty():
+        older = prices.where(F.col("trade_date") < F.lit(since)).join(short, "ticker", "left_semi")
         parts.append(incremental.full_warmup(latest_bars(older).select(*NARROW), since))
     window = parts[0]
     for part in parts[1:]:
@@ -136,59 +122,84 @@ def refresh_features(store: TableStore, bars: DataFrame, since: dt.date) -> Data
     return _replace_from(store, MART, incremental.features_since(bars, since), since)
 
 
-def refresh_derived(store: TableStore, prices: DataFrame, source: DataFrame | None = None,
-                    update: bool = False, parity: bool = False) -> DataFrame:
-    """Refresh fact, then metrics and mart exactly from the earliest changed date; returns the mart.
+def refresh_derived(store: TableStore, prices: DataFrame, update: bool = False, parity: bool = False) -> DataFrame:
+    """Refresh fact, then metrics and mart exactly from their earliest stale date; returns the mart.
 
-    ``source`` defaults to the raw rows loaded since the last refresh (the
-    ``run_ts`` watermark in ``refresh_log``; all rows on a first run), merged
-    insert-only. The windows read the raw table's bars, which after the fact
-    refresh hold exactly one row per fact key: the latest load of it.
+    ``prices`` is the whole raw table. By default every raw row is compared with the fact, and rows
+    whose key it lacks are inserted. With ``update`` the dates that raw loads noted as stale are brought to
+    the latest loads, corrections included, and no other date is read. The windows read the raw table's
+    bars, one row per key.
 
-    With ``parity`` calendar-day look-back slices run instead, over the
-    refreshed fact as stored: 50 calendar days for metrics and 120 for the mart
-    (with non-null statistics), keeping their partial-window and ``prev_close``
-    behaviour.
+    With ``parity`` calendar-day look-back slices run instead: 50 calendar days for metrics and 120 for the
+    mart (with non-null statistics), keeping their partial-window and ``prev_close`` behaviour.
     """
-    watermark = loaded_through(store)
-    if source is None:
-        fresh = prices if watermark is None else prices.where(F.col("run_ts") > F.lit(watermark))
-        source = models.fact_stock_daily(fresh)
-        newest = fresh.agg(F.max("run_ts")).first()[0]
+    if update:
+        dates = store.stale_dates(FACT)
+        refresh_fact(store, latest_bars(prices.where(F.col("trade_date").isin(dates))), update=True)
+        store.mark_refreshed(FACT, dates)
     else:
-        newest = None
-    fact, since = refresh_fact(store, source, update)
-    if newest is not None:
-        record_loaded_through(store, newest)
+        refresh_fact(store, prices)
     if parity:
-        metrics_slice_refresh(store, fact, 50)
-        return features_slice_refresh(store, fact, 120)
-    if since is None:
-        log.info("fact unchanged; metrics and mart left as they are")
+        bars = models.fact_stock_daily(latest_bars(prices))  # the fact may repeat keys, the slices may not
+        metrics_slice_refresh(store, bars, 50)
+        mart = features_slice_refresh(store, bars, 120)
+        for table in (METRICS, MART):
+            store.mark_refreshed(table, store.stale_dates(table))
+        return mart
+    stale = {table: dates for table in (METRICS, MART) if (dates := store.stale_dates(table))}
+    if not stale:
+        log.info("no stale dates; metrics and mart left as they are")
         return store.read(MART)
+    since = min(dates[0] for dates in stale.values())
     start = since - dt.timedelta(days=WARMUP_LOOKBACK_DAYS)
     recent = store.read("stock_prices", from_month=month_key(start)) if store.exists("stock_prices") else None
     window = refresh_window(prices, since, recent)
-    refresh_metrics(store, window, since)
-    return refresh_features(store, window, since)
+    for table, refresh in ((METRICS, refresh_metrics), (MART, refresh_features)):
+        if table in stale:
+            refresh(store, window, since)
+            store.mark_refreshed(table, stale[table])
+    return store.read(MART)
+
+
+def raw_prices(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+    """The store's raw price table, or the delivered one while the store has none."""
+    return store.read("stock_prices") if store.exists("stock_prices") else inputs.stock_prices(spark, tables_dir)
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Refresh the kept fact, metrics and mart tables from the raw table; builds them where there are none."""
+    store = open_store(spark, store)
+    prices = raw_prices(spark, tables_dir, store)
+    return refresh_derived(store, prices) if store.exists(MART) else build_tables(store, prices)
+
+
+def check_stored_mart(spark: SparkSession, tables_dir: str, as_of: str, store: TableStore | None = None) -> DataFrame:
+    """The quality report on the kept mart, as of a date."""
+    store = open_store(spark, store)
+    mart = store.read(MART) if store.exists(MART) else build_tables(store, raw_prices(spark, tables_dir, store))
+    return quality.quality_report(mart, loads.day(as_of))
+
+
+def screen_stored_mart(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The breakout screener on the kept mart's latest date."""
+    store = open_store(spark, store)
+    mart = store.read(MART) if store.exists(MART) else build_tables(store, raw_prices(spark, tables_dir, store))
+    return screens.daily_stock_screener(mart)
 
 
 def backfill_and_refresh(spark: SparkSession, tables_dir: str, date: str = "2026-01-22",
                          run_ts: str = "2026-03-16 15:00:00", store: TableStore | None = None) -> DataFrame:
     """Backfill a missed session, then refresh fact (with updates), metrics and mart from it.
 
-    Starts from the raw table and derived tables built over it, writes the
-    backfilled raw table, and returns the refreshed mart, which equals a rebuild
-    over the backfilled bars.
+    The derived tables are built first where the store has none. Returns the refreshed
+    mart, which equals a rebuild over the backfilled bars.
     """
     store = open_store(spark, store)
-    loaded = inputs.stock_prices(spark, tables_dir)
-    build_tables(store, loaded)
-    prices, source = loads.backfill_into_store(spark, tables_dir, store, loads.day(date), loads.utc(run_ts),
-                                              base=loaded)
-    if source is None:
-        return store.read(MART)
-    return refresh_derived(store, prices, source=models.fact_stock_daily(source), update=True)
+    loaded = raw_prices(spark, tables_dir, store)
+    if not store.exists(MART):
+        build_tables(store, loaded)
+    prices, _ = loads.backfill_into_store(spark, tables_dir, store, loads.day(date), loads.utc(run_ts), base=loaded)
+    return refresh_derived(store, prices, update=True)
 
 
 def daily_close_run(spark: SparkSession, tables_dir: str, now: str = "2026-03-17 22:30:00",
@@ -197,20 +208,17 @@ def daily_close_run(spark: SparkSession, tables_dir: str, now: str = "2026-03-17
     and return the breakout screener on it.
 
     The derived tables are built from the raw table first when the store has
-    none. With no session or no usable rows the load and refresh are skipped,
-    but the mart is still checked and screened. The quality report is written
+    none. With no session or no usable rows nothing is loaded, but dates left stale by earlier
+    loads are refreshed, and the mart is checked and screened. The quality report is written
     as ``quality_report`` and never stops the run.
     """
     store = open_store(spark, store)
     instant = loads.utc(now)
-    loaded = inputs.stock_prices(spark, tables_dir)
+    loaded = raw_prices(spark, tables_dir, store)
     if not store.exists(MART):
-        build_tables(store, store.read("stock_prices") if store.exists("stock_prices") else loaded)
-    prices, session, source = loads.load_session(spark, tables_dir, store, instant, base=loaded)
-    if source is not None:
-        mart = refresh_derived(store, prices, source=models.fact_stock_daily(source), update=True)
-    else:
-        mart = store.read(MART)
+        build_tables(store, loaded)
+    prices, session, _ = loads.load_session(spark, tables_dir, store, instant, base=loaded)
+    mart = refresh_derived(store, prices, update=True)
     report = store.write_plain("quality_report", quality.quality_report(mart, instant.date()))
     failing = [r["test_name"] for r in report.where(F.col("status") == "FAIL").collect()]
     if failing:

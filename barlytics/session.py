@@ -39,16 +39,15 @@ def build_session(master: str | None = None, app_name: str = "barlytics",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the SparkContext's checkpoint directory, and only when neither
-    is set, to a ``_checkpoints`` folder under ``spark.sql.warehouse.dir`` (which
-    is then also registered as the context's checkpoint directory).
+    Falls back to the SparkContext's checkpoint directory. In local mode, where every
+    folder is shared, a ``_checkpoints`` folder under ``spark.sql.warehouse.dir`` serves
+    when neither is set; on a cluster that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -11,6 +11,7 @@ idempotent).
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from barlytics.session import checkpoint_root
 from barlytics.sources import schemas
 
 MONTH = "trade_month"
+#: Which dates of which table wait for a refresh: a row when a date is noted, and one when it is refreshed.
+STALE = "stale_dates"
+STALE_SCHEMA = "table string, trade_date date, noted_at long, refreshed boolean"
 
 
 def month_of(date: Column | str) -> Column:
@@ -60,8 +64,12 @@ class TableStore:
         # Drop any cached file listing of the table so the next read sees the new files.
         self.spark.catalog.refreshByPath(self.path(name))
 
-    def read(self, name: str, from_month: str | None = None, schema: T.StructType | None = None) -> DataFrame:
-        """The table's rows; ``from_month`` prunes whole month folders before any file is opened."""
+    def read(self, name: str, from_month: str | None = None, schema: T.StructType | None = None,
+             dates: list[dt.date] | None = None) -> DataFrame:
+        """The table's rows; ``from_month`` prunes whole month folders before any file is opened.
+
+        With ``dates`` only rows of those dates are returned, and only their months are opened.
+        """
         full = self._schema(name, schema)
         reader = self.spark.read
         if full is not None:
@@ -69,8 +77,33 @@ class TableStore:
         df = reader.parquet(self.path(name))
         if from_month is not None:
             df = df.where(F.col(MONTH) >= from_month)
+        if dates is not None:
+            df = df.where(F.col(MONTH).isin(sorted({month_key(d) for d in dates})) & F.col("trade_date").isin(dates))
         return df.drop(MONTH)
 
+    def mark_stale(self, tables: list[str], dates: list[dt.date]) -> None:
+        """Note that ``tables`` must be refreshed for ``dates``. Call it before the write that makes them stale."""
+        rows = [(table, day, time.time_ns(), False) for table in tables for day in dates]
+        if rows:
+            self._log(rows)
+
+    def stale_dates(self, table: str) -> list[dt.date]:
+        """Dates noted for ``table`` since it was last refreshed for them, in order."""
+        if not self.exists(STALE):
+            return []
+        log = self.spark.read.schema(STALE_SCHEMA).parquet(self.path(STALE)).where(F.col("table") == table)
+        latest = log.groupBy("trade_date").agg(F.max_by("refreshed", "noted_at").alias("refreshed"))
+        return sorted(r["trade_date"] for r in latest.where("NOT refreshed").collect())
+
+    def mark_refreshed(self, table: str, dates: list[dt.date]) -> None:
+        """Clear the notes of ``table`` for ``dates``. Call it after the table's own write."""
+        if dates:
+            self._log([(table, day, time.time_ns(), True) for day in dates])
+
+    def _log(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, STALE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(STALE))
+        self._written(STALE)
+
     @staticmethod
     def _layout(df: DataFrame) -> DataFrame:
         # Range-partition by (month, ticker): a month lands in few files, a heavy
@@ -81,7 +114,11 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the whole table with ``df`` (which must not read this table) and read it back."""
-        self._layout(df).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(name))
+        (
+            self._layout(df).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")  # months that df lacks go, whatever the session's default
+            .partitionBy(MONTH).parquet(self.path(name))
+        )
         self._written(name)
         return self.read(name)
 

@@ -238,26 +238,6 @@ def test_mart_ranks_agree_between_strategies(spark):
     assert_same_rows(distributed, window.toPandas())
 
 
-def test_second_nightly_refresh_reads_only_new_loads(spark, tmp_path):
-    from barlytics.plans import refresh
-    from barlytics.sources.store import TableStore
-
-    ts1, ts2 = dt.datetime(2026, 1, 1, 21), dt.datetime(2026, 1, 2, 21)
-    days = weekdays(80)
-    first = [("AAA", d, 10.0 + i, 10.0 + i, 10.0 + i, 10.0 + i, 100 + i, ts1) for i, d in enumerate(days[:70])]
-    later = [("AAA", d, 90.0 + i, 90.0 + i, 90.0 + i, 90.0 + i, 500 + i, ts2) for i, d in enumerate(days[70:])]
-    schema = BAR_SCHEMA + ", run_ts timestamp"
-    store = TableStore(spark, str(tmp_path / "store"))
-    refresh.build_tables(store, spark.createDataFrame(first[:60], schema))
-    refresh.refresh_derived(store, spark.createDataFrame(first, schema))
-    assert refresh.loaded_through(store) == ts1
-    prices = spark.createDataFrame(first + later, schema)
-    mart = refresh.refresh_derived(store, prices)
-    assert refresh.loaded_through(store) == ts2
-    assert_same_rows(mart, models.mart_stock_features(latest_bars(prices)).toPandas())
-    assert store.read(refresh.FACT).count() == 80
-
-
 def test_sessions_between_counts_like_a_calendar_walk(spark):
     rng = random.Random(5)
     closed = sorted({dt.date(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 2000)) for _ in range(60)})

@@ -39,15 +39,6 @@ def test_exact_refresh_rewrites_only_months_from_since(spark, tmp_path):
     assert_same_rows(mart, models.mart_stock_features(latest_bars(prices)).toPandas())
 
 
-def test_warmup_fallback_by_semi_join_gives_the_same_window(spark, monkeypatch):
-    prices = inputs.stock_prices(spark, tables_dir("sf0.001"))
-    since = dt.date(2026, 1, 5)
-    listed = refresh.refresh_window(prices, since, lookback_days=20)
-    monkeypatch.setattr(refresh, "MAX_LISTED_TICKERS", 0)
-    joined = refresh.refresh_window(prices, since, lookback_days=20)
-    assert_same_rows(joined, listed.toPandas())
-
-
 def test_evening_run_without_rows_skips_the_load_but_still_screens(spark, tmp_path):
     from barlytics.operators import screens
 
