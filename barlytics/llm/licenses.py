@@ -7,7 +7,7 @@ their single lines are looked up, as a licence may be the document or a notice i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.license_texts import LICENSE_TEXTS
@@ -22,24 +22,25 @@ EQUIVALENTS = {
 COPYRIGHT_LINE = r"(?im)^[\s*#/;-]*(copyright|©|\(c\))[^\n]*(\d{4}|©|\(c\))[^\n]*$"
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words with one space between them, without copyright lines, in one spelling."""
-    text = F.regexp_replace(text, COPYRIGHT_LINE, " ")
-    text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    for found, kept in EQUIVALENTS.items():
-        text = F.regexp_replace(text, rf"\b{found}\b", kept)
-    return text
-
+def with_digest(texts: DataFrame) -> DataFrame:
+    """``texts`` with the ``digest`` of its column ``part`` in place of that column.
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+    The canonical form is lower-case words with one space between them, without copyright lines, in one spelling.
+    """
+    plain = F.regexp_replace(F.lower(F.regexp_replace("part", COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
+    spelled = F.col("part")
+    for found, kept in EQUIVALENTS.items():
+        spelled = F.regexp_replace(spelled, rf"\b{found}\b", kept)
+    # Most texts have none of these spellings, which one search tells.
+    any_found = F.col("part").rlike(rf"\b({'|'.join(EQUIVALENTS)})\b")
+    return texts.withColumn("part", F.trim(plain)).withColumn(
+        "digest", F.sha2(F.when(any_found, spelled).otherwise(F.col("part")), 256)).drop("part")
 
 
-def known_licenses(spark, texts: dict[str, tuple[str, ...]] = LICENSE_TEXTS) -> DataFrame:
+def known_licenses(spark: SparkSession, texts: dict[str, tuple[str, ...]] = LICENSE_TEXTS) -> DataFrame:
     """``license`` and ``digest`` for every known wording."""
     rows = [(name, text) for name, wordings in texts.items() for text in wordings]
-    return spark.createDataFrame(rows, "license string, text string").select(
-        "license", digest(F.col("text")).alias("digest")).distinct()
+    return with_digest(spark.createDataFrame(rows, "license string, part string")).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -56,8 +57,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))),
         F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part"))))
     found = (
-        docs.where("text IS NOT NULL").select("doc_id", F.explode(parts).alias("p"))
-        .select("doc_id", "p.whole", digest(F.col("p.part")).alias("digest"))
+        with_digest(docs.where("text IS NOT NULL").select("doc_id", F.explode(parts).alias("p")).select("doc_id", "p.*"))
         .join(known, "digest")
         .groupBy("doc_id").agg(F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
                                F.collect_set(F.when(~F.col("whole"), F.col("license"))).alias("notices"))
