@@ -5,6 +5,10 @@ Fingerprints are cut into ``max_distance + 2`` blocks of bits. Two fingerprints
 of those that share two blocks. Within a group, links are followed from one fingerprint to
 the next, and each linked fingerprint is tied to the first of its set, never to all others. A
 group holds distinct fingerprints only, so exact copies, however many, cost nothing there.
+
+Many near copies of one text can still crowd a group. Its fingerprints are then cut again, in the bits
+that they need not share, by the same rule. As the free bits get fewer each time, so do the fingerprints
+that a group can hold, and no pair within the distance is lost.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from barlytics.session import checkpoint_root
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 15
+#: A group of more distinct fingerprints than this is divided.
+CROWDED = 1 << 14
 
 
 def simhash(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -53,12 +59,40 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return of(text)
 
 
-def block_masks(max_distance: int) -> list[int]:
-    """Bit masks, as signed integers, such that any two close fingerprints agree under one at least."""
-    edges = np.linspace(0, BITS, max_distance + 3).astype(int)
-    blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [a | b for a, b in combinations(blocks, 2)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+def finer_masks(mask: int, max_distance: int) -> list[int]:
+    """Bit masks that add to ``mask`` two of the blocks into which its other bits are cut.
+
+    Masks are signed integers. Any two close fingerprints that agree under ``mask`` agree under one of them at least.
+    """
+    free = [bit for bit in range(BITS) if not mask >> bit & 1]
+    blocks = [sum(1 << int(bit) for bit in part) for part in np.array_split(free, max_distance + 2)]
+    finer = [mask % (1 << BITS) | a | b for a, b in combinations(blocks, 2)]
+    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in finer]
+
+
+def block_groups(distinct: DataFrame, max_distance: int, crowded: int = CROWDED) -> DataFrame:
+    """Groups of fingerprints (``members``) such that any two close ones are in one group together.
+
+    ``distinct`` has each ``fingerprint`` once. No group has more than ``crowded`` members, or than
+    ``2 ** (max_distance + 2)`` if that is more.
+    """
+    spark, crowded = distinct.sparkSession, max(crowded, 1 << (max_distance + 2))
+    members, masks, groups = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], None
+    while masks:
+        finer = [(mask, new) for mask in masks for new in finer_masks(mask, max_distance)]
+        # The masks depend on the distance alone, not on the data.
+        blocks = members.join(F.broadcast(spark.createDataFrame(finer, "mask long, finer long")), "mask").select(
+            "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bits"))
+        if masks != [0]:
+            blocks = blocks.distinct()  # several masks can have a finer one in common
+        large = blocks.groupBy("mask", "bits").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("mask", "bits").checkpoint()
+        masks = [r["mask"] for r in large.select("mask").distinct().collect()]
+        small = blocks.join(large, ["mask", "bits"], "left_anti") if masks else blocks
+        found = small.groupBy("mask", "bits").agg(F.collect_list("fingerprint").alias("members")).where(
+            F.size("members") > 1).select("members")
+        groups = found if groups is None else groups.unionByName(found)
+        members = blocks.join(large, ["mask", "bits"], "left_semi").select("fingerprint", "mask")
+    return groups
 
 
 def close_links(values: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
@@ -87,21 +121,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     """
     checkpoint_root(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ties = [tie for group in batch["members"] for tie in close_links(np.asarray(group, np.int64), max_distance)]
             yield pd.DataFrame(ties, columns=["a", "b"], dtype="int64")
 
-    keys = [F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-            for i, m in enumerate(block_masks(max_distance))]
-    links = (
-        distinct.select("fingerprint", F.explode(F.array(*keys)).alias("block"))
-        .groupBy("block").agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.size("members") > 1).select("members")
-        .mapInPandas(link, "a long, b long")
-    )
+    links = block_groups(distinct.select("fingerprint"), max_distance).mapInPandas(link, "a long, b long")
     linked = distinct.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     linked = linked.join(smallest, "component").select("fingerprint", "linked_id")

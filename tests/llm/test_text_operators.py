@@ -1,6 +1,7 @@
 """Operators on whole texts against brute-force versions, over made-up texts with odd rows among them."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -71,6 +72,19 @@ def test_close_links_connect_what_all_pairs_connect():
             assert group[a] == group[b]
 
 
+@pytest.mark.parametrize("crowded", [40, 1 << 14])
+def test_crowded_groups_lose_no_close_pair(spark, crowded):
+    rng, centre = random.Random(4), 0x5DEECE66D1234567
+    values = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5))) for _ in range(400)}
+    signed = [(v - (1 << 64) if v >> 63 else v,) for v in values]
+    groups = [r["members"] for r in simhash.block_groups(
+        spark.createDataFrame(signed, "fingerprint long"), 3, crowded).collect()]
+    assert max(map(len, groups)) <= crowded
+    together = {pair for g in groups for pair in combinations(sorted(g), 2)}
+    close = {(a, b) for a, b in combinations(sorted(v for v, in signed), 2) if ((a ^ b) % 2**64).bit_count() <= 3}
+    assert close and close <= together
+
+
 def test_mix_meets_targets(spark):
     texts, sources = [], []
     for i in range(300):
