@@ -2,7 +2,7 @@
 
 Every window of ``width`` consecutive words gets a Rabin-Karp hash, Spark counts
 the hashes over the whole corpus, and the words of repeated windows go.
-Documents are dealt by id into *chunks* of a few megabytes, which a task handles
+Documents are dealt by id and text into *chunks* of a few megabytes, which a task handles
 at a time. A chunk sends each of its hashes once, with a note of whether it has it
 twice itself, to the *bucket* for that range of hashes. So a passage found in a
 third of all documents costs a bucket one entry a chunk, not one an occurrence. The
@@ -36,10 +36,12 @@ def _unique_hashes(texts: list, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, counts > 1
 
 
-def _bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket's range begins in sorted hashes, and where the last one ends."""
-    starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-    return np.append(np.searchsorted(hashes, starts), hashes.size)
+def _bucket_runs(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that sorted hashes fall into, and the hashes' places where each begins and the last one ends."""
+    half = np.uint64(32)
+    number = (hashes >> half) * np.uint64(buckets) >> half
+    full, first = np.unique(number, return_index=True)
+    return full.astype(np.int64), np.append(first, hashes.size)
 
 
 def spans(covered: np.ndarray) -> list[dict]:
@@ -65,17 +67,17 @@ def remove_repeated_windows(docs: DataFrame, width: int = 35) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, buckets = math.ceil((size + 1) / CHUNK_BYTES), math.ceil((size + 1) / BUCKET_BYTES)
-    chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
+    chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
 
     def send(table: pa.Table) -> pa.Table:
         hashes, twice = _unique_hashes(table["text"].to_pylist(), width)
-        edges = _bucket_edges(hashes, buckets)
-        full = np.flatnonzero(np.diff(edges))
+        full, edges = _bucket_runs(hashes, buckets)
+        runs = list(zip(edges, edges[1:]))
         return pa.table({
             "bucket": pa.array(full, pa.int64()),
             "chunk": pa.array(np.full(full.size, table["chunk"][0].as_py()), pa.int64()),
-            "hashes": pa.array([hashes[edges[b]:edges[b + 1]].tobytes() for b in full], pa.binary()),
-            "twice": pa.array([np.packbits(twice[edges[b]:edges[b + 1]]).tobytes() for b in full], pa.binary()),
+            "hashes": pa.array([hashes[a:b].tobytes() for a, b in runs], pa.binary()),
+            "twice": pa.array([np.packbits(twice[a:b]).tobytes() for a, b in runs], pa.binary()),
         })
 
     def count(table: pa.Table) -> pa.Table:
@@ -94,9 +96,9 @@ def remove_repeated_windows(docs: DataFrame, width: int = 35) -> DataFrame:
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
         texts = documents["text"].to_pylist()
         hashes, _ = _unique_hashes(texts, width)
-        sizes = np.diff(_bucket_edges(hashes, buckets))
+        full, edges = _bucket_runs(hashes, buckets)
         answer = dict(zip(answers["bucket"].to_pylist(), answers["repeated"].to_pylist()))
-        bits = [np.unpackbits(np.frombuffer(answer[b], np.uint8), count=sizes[b]) for b in np.flatnonzero(sizes)]
+        bits = [np.unpackbits(np.frombuffer(answer[b], np.uint8), count=n) for b, n in zip(full.tolist(), np.diff(edges))]
         repeated = hashes[np.concatenate([np.empty(0, np.uint8), *bits]) > 0]
         rows = []
         for doc_id, text in zip(documents["doc_id"].to_pylist(), texts):
