@@ -17,8 +17,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def held_out(doc_id: str = "doc_id"):
-    """A fixed quarter of the documents, whose labels no model sees."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+    """A fixed quarter of the documents, whose labels no model sees; rows without an id aren't in it."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel | None:
