@@ -7,6 +7,9 @@ their single lines are looked up, as a licence may be the document or a notice i
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,28 +22,40 @@ EQUIVALENTS = {
     "organisation": "organization", "copyright owner": "copyright holder", "v 2": "version 2", "v 3": "version 3",
     "v2": "version 2", "v3": "version 3", "http": "https",
 }
-COPYRIGHT_LINE = r"(?im)^[\s*#/;-]*(copyright|©|\(c\))[^\n]*(\d{4}|©|\(c\))[^\n]*$"
+COPYRIGHT_MARKS = ("copyright", "©", "(c)")
+COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(copyright|©|\(c\))[^\n]*(\d{4}|©|\(c\))[^\n]*$"
 
 
-def with_digest(texts: DataFrame) -> DataFrame:
-    """``texts`` with the ``digest`` of its column ``part`` in place of that column.
+def digests(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, ``whole`` and ``digest``: one row for each ``text`` as a whole, and one for each of its lines with words.
 
     The canonical form is lower-case words with one space between them, without copyright lines, in one spelling.
     """
-    plain = F.regexp_replace(F.lower(F.regexp_replace("part", COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
+    # Plain substring searches tell which texts need the costly patterns at all.
+    any_of = lambda text, words: reduce(or_, [F.contains(text, F.lit(word)) for word in words])
+    low = F.col("low")
+    plain = F.regexp_replace(
+        F.when(any_of(low, COPYRIGHT_MARKS), F.regexp_replace(low, COPYRIGHT_LINE, " ")).otherwise(low), r"[^\p{L}\p{N}\n]+", " ")
+    lines = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    part = lambda whole, text: F.struct(F.lit(whole).alias("whole"), text.alias("part"))
+    parts = F.concat(F.array(part(True, F.col("all"))), F.transform("lines", lambda line: part(False, line)))
     spelled = F.col("part")
     for found, kept in EQUIVALENTS.items():
         spelled = F.regexp_replace(spelled, rf"\b{found}\b", kept)
-    # Most texts have none of these spellings, which one search tells.
-    any_found = F.col("part").rlike(rf"\b({'|'.join(EQUIVALENTS)})\b")
-    return texts.withColumn("part", F.trim(plain)).withColumn(
-        "digest", F.sha2(F.when(any_found, spelled).otherwise(F.col("part")), 256)).drop("part")
+    return (
+        texts.where("text IS NOT NULL").select(key, F.lower("text").alias("low")).select(key, lines.alias("lines"))
+        .withColumn("all", F.array_join("lines", " ")).withColumn(
+            "respell", any_of(F.concat(F.lit(" "), "all", F.lit(" ")), [f" {word} " for word in EQUIVALENTS]))
+        .select(key, "respell", F.explode(parts).alias("p")).select(key, "respell", "p.*")
+        .select(key, "whole", F.sha2(F.when(F.col("respell"), spelled).otherwise(F.col("part")), 256).alias("digest"))
+    )
 
 
 def known_licenses(spark: SparkSession, texts: dict[str, tuple[str, ...]] = LICENSE_TEXTS) -> DataFrame:
     """``license`` and ``digest`` for every known wording."""
     rows = [(name, text) for name, wordings in texts.items() for text in wordings]
-    return with_digest(spark.createDataFrame(rows, "license string, part string")).distinct()
+    wordings = digests(spark.createDataFrame(rows, "license string, text string"), "license")
+    return wordings.where("whole").select("license", "digest").distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -52,13 +67,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     together; if their texts are different licences, the first by name counts.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line)) > 0)
-    parts = F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))),
-        F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part"))))
     found = (
-        with_digest(docs.where("text IS NOT NULL").select("doc_id", F.explode(parts).alias("p")).select("doc_id", "p.*"))
-        .join(known, "digest")
+        digests(docs, "doc_id").join(known, "digest")
         .groupBy("doc_id").agg(F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
                                F.collect_set(F.when(~F.col("whole"), F.col("license"))).alias("notices"))
     )
