@@ -76,13 +76,12 @@ def block_groups(distinct: DataFrame, max_distance: int, crowded: int = CROWDED)
     ``distinct`` has each ``fingerprint`` once. No group has more than ``crowded`` members, or than
     ``2 ** (max_distance + 2)`` if that is more.
     """
-    spark, crowded = distinct.sparkSession, max(crowded, 1 << (max_distance + 2))
-    members, masks, groups = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], None
+    crowded = max(crowded, 1 << (max_distance + 2))
+    members, masks, groups = distinct.select("fingerprint", F.lit(0).alias("mask")), [0], None
     while masks:
-        finer = [(mask, new) for mask in masks for new in finer_masks(mask, max_distance)]
-        # The masks depend on the distance alone, not on the data.
-        blocks = members.join(F.broadcast(spark.createDataFrame(finer, "mask long, finer long")), "mask").select(
-            "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bits"))
+        finer = F.create_map(*[F.lit(x) for mask in masks for x in (mask, finer_masks(mask, max_distance))])
+        blocks = members.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask")).withColumn(
+            "bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         if masks != [0]:
             blocks = blocks.distinct()  # several masks can have a finer one in common
         large = blocks.groupBy("mask", "bits").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("mask", "bits").checkpoint()
