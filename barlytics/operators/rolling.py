@@ -5,9 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,40 +108,27 @@ def _percentile_schema(names) -> T.StructType:
 
 
 def values_at_ranks(values: DataFrame, ranks: list[int], order: tuple[str, ...] = ("v",)) -> dict[int, float]:
-    """The values of column ``v`` at the given 0-based ranks of the rows sorted by ``order``.
+    """The values of column ``v`` at the given 0-based ranks of the rows sorted by ``order``, which includes ``v``.
 
-    The rows are range-sorted across the cluster and checkpointed so the
-    partition boundaries are fixed; a per-partition count (one number per
-    partition) locates each rank, and each partition returns only the values at
-    its ranks. No task or driver holds more than a partition of values.
+    Equal rows are counted first, so a value that many rows share is one row here. The distinct
+    rows are range-sorted across the cluster and checkpointed, which fixes the partitions. A running count
+    within each partition, on top of the count of earlier partitions, says which ranks a row stands for.
     """
     checkpoint_root(values.sparkSession)
-    ordered = values.select(*order if "v" in order else (*order, "v")).orderBy(*order).checkpoint(eager=True)
-    counts = {
-        row["pid"]: row["n"]
-        for row in ordered.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    starts, offset = {}, 0
-    for pid in sorted(counts):
-        starts[pid] = offset
-        offset += counts[pid]
-    local = {}
-    for g in sorted(set(ranks)):
-        pid = max(p for p in starts if starts[p] <= g and counts[p] > 0)
-        local.setdefault(pid, []).append((g, g - starts[pid]))
-
-    def take_positions(batches):
-        targets = local.get(TaskContext.get().partitionId(), [])
-        seen = 0
-        for pdf in batches:
-            size = len(pdf)
-            hits = [(g, i - seen) for g, i in targets if seen <= i < seen + size]
-            if hits:
-                yield pd.DataFrame({"g": [g for g, _ in hits],
-                                    "v": [float(pdf["v"].iloc[j]) for _, j in hits]})
-            seen += size
-
-    return {row["g"]: row["v"] for row in ordered.mapInPandas(take_positions, "g long, v double").collect()}
+    ordered = (
+        values.groupBy(*order).agg(F.count("*").alias("n")).orderBy(*order)
+        .withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    # One row a partition, summed up in one task.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("part").agg(F.sum("n").alias("rows")).select(
+        "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = ordered.withColumn("upto", F.sum("n").over(within)).join(starts, "part").select(
+        "v", "n", (F.col("start") + F.col("upto")).alias("end"))
+    wanted = F.array(*[F.lit(rank).cast("long") for rank in sorted(set(ranks))])
+    hits = F.filter(wanted, lambda rank: (rank >= F.col("end") - F.col("n")) & (rank < F.col("end")))
+    return {row["rank"]: row["v"] for row in ends.select("v", F.explode(hits).alias("rank")).collect()}
 
 
 def exact_percentiles(values: DataFrame, column: str, percentiles=PERCENTILE_COLUMNS,
