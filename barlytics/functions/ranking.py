@@ -2,20 +2,15 @@
 
 ``row_number().over(Window.partitionBy(g).orderBy(...))`` sends every row of a
 group to one task. Here rows are range-partitioned on the full sort key (group
-first), so the range partitioner splits a heavy group across many tasks. The
-sorted partitions are checkpointed to fix their contents; a count per
-(partition, group) gives each slice of a group that spans partitions the offset
-at which its numbering starts, and a single Arrow pass over each partition
-assigns the numbers. No task holds more than a partition, and the driver sees
-only the counts of the groups cut by partition boundaries.
+first), so the range partitioner splits a heavy group into slices of many partitions.
+The partitions are checkpointed to fix their contents. Rows are numbered within
+each slice, and the rows in a group's earlier slices are added.
 """
 
 from __future__ import annotations
 
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barlytics.session import checkpoint_root
 
@@ -30,35 +25,14 @@ def row_number_within(df: DataFrame, group: str, order: list[Column], name: str,
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(n, F.col(group), *order)
-        .sortWithinPartitions(F.col(group), *order)
-        .checkpoint(eager=True)
+    sliced = df.repartitionByRange(n, F.col(group), *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    # A boundary cuts at most one group, so there are no more slices than groups and partitions together.
+    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_of")).agg(F.count("*").alias("_n"))
+        .select("_group", "_of", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
-    counts = ordered.groupBy(F.spark_partition_id().alias("_pid"), F.col(group).alias("_g")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    # Only a group cut by a partition boundary needs an offset, and range
-    # partitioning cuts at most one group per boundary, so this is O(partitions).
-    group_wide = Window.partitionBy("_g")
-    before = group_wide.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    split = counts.withColumn("_parts", F.count(F.lit(1)).over(group_wide)).where(F.col("_parts") > 1)
-    offsets = {
-        (r["_pid"], r["_g"]): r["_start"]
-        for r in split.select("_pid", "_g", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")).collect()
-    }
-    schema = T.StructType([*ordered.schema.fields, T.StructField(name, T.IntegerType())])
-
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        seen: dict = {}
-        for pdf in batches:
-            keys = pdf[group]
-            within = keys.groupby(keys, sort=False).cumcount() + 1
-            start = keys.map(lambda k: offsets.get((pid, k), 0) + seen.get(k, 0))
-            for k, c in keys.value_counts(sort=False).items():
-                seen[k] = seen.get(k, 0) + int(c)
-            pdf[name] = (start + within).astype("int32")
-            yield pdf
-
-    return ordered.mapInPandas(number, schema)
+    within = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
+    numbered = sliced.withColumn(name, within)
+    same_slice = numbered[group].eqNullSafe(offsets["_group"]) & (numbered["_slice"] == offsets["_of"])
+    return numbered.join(offsets, same_slice).withColumn(name, (F.col(name) + F.col("_before")).cast("int")).select(*df.columns, name)
