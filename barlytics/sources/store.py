@@ -106,11 +106,11 @@ class TableStore:
 
     @staticmethod
     def _layout(df: DataFrame) -> DataFrame:
-        # Range-partition by (month, ticker): a month lands in few files, a heavy
-        # month is split across tasks by ticker range, and files come out sorted
-        # by ticker so row-group statistics can skip tickers on read.
+        # A month lands in few files. Adaptive execution splits heavy months by their shuffled size, so df runs
+        # once, where a range partitioning would run it first for a sample. Files are sorted by ticker, so
+        # row-group statistics can skip tickers on read.
         with_month = df.withColumn(MONTH, month_of("trade_date"))
-        return with_month.repartitionByRange(MONTH, "ticker").sortWithinPartitions(MONTH, "ticker", "trade_date")
+        return with_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker", "trade_date")
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the whole table with ``df`` (which must not read this table) and read it back."""

@@ -79,3 +79,17 @@ def test_screener_for_a_past_date_equals_screening_the_full_mart(spark):
     folder = tables_dir("sf0.01")
     full = screens.daily_stock_screener(models.mart_stock_features(reports.bars(spark, folder)), "2026-03-05")
     assert_same_rows(reports.daily_stock_screener(spark, folder, as_of="2026-03-05"), full.toPandas())
+
+
+def test_a_write_computes_its_rows_once(spark, tmp_path):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    prices = inputs.stock_prices(spark, tables_dir("sf0.001")).where(F.col("trade_date") >= "2026-01-01")
+    store = TableStore(spark, str(tmp_path / "store"))
+    written = store.write("stock_prices", prices.mapInPandas(count, prices.schema)).count()
+    assert evaluated.value == written > 0
