@@ -51,24 +51,49 @@ def longest_rule(host: Column, path: Column, rules: tuple[UrlRule, ...] = RULES)
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """At most eight tokens a URL, so that a URL has a bounded number of token combinations."""
-    parts, steps = F.split(host, r"\."), F.split(path, "/")
-    shape = lambda text: F.regexp_replace(text, r"\d+", "0")
+    """Every host label, path segment and query name of a URL, with its scheme and anchor, as distinct sorted tokens.
+
+    Segments after the first also count with each number as 0, so that numbered pages have a token in common.
+    """
+    labels, steps = F.split(host, r"\."), F.split(path, "/")
+    pages = F.slice(steps, 3, F.greatest(F.size(steps), F.lit(1)))
+    names = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
     tokens = {
-        "top": F.element_at(parts, -1), "domain": F.regexp_extract(host, r"[^.]+\.[^.]+$", 0),
-        "first": F.element_at(parts, 1), "folder": F.get(steps, F.lit(1)), "page": shape(F.get(steps, F.lit(2))),
-        "query": F.regexp_extract(url, r"\?([^=&#]*)", 1), "scheme": F.regexp_extract(url, r"^([^:/?#]+)://", 1),
-        "anchor": F.regexp_extract(url, r"#(.*)$", 1),
+        "top": F.array(F.element_at(labels, -1)), "domain": F.array(F.regexp_extract(host, r"[^.]+\.[^.]+$", 0)),
+        "first": F.array(F.element_at(labels, 1)), "label": F.slice(labels, 1, F.size(labels) - 1),
+        "folder": F.array(F.get(steps, F.lit(1))),
+        "page": F.concat(pages, F.transform(pages, lambda step: F.regexp_replace(step, r"\d+", "0"))),
+        "query": F.transform(names, lambda name: F.substring_index(name, "=", 1)),
+        "scheme": F.array(F.regexp_extract(url, r"^([^:/?#]+)://", 1)), "anchor": F.array(F.regexp_extract(url, r"#(.*)$", 1)),
     }
-    named = F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in tokens.items()])
+    named = F.concat(*[F.transform(values, lambda value, name=name: F.concat(F.lit(f"{name}="), value))
+                       for name, values in tokens.items()])
     return F.array_sort(F.array_distinct(F.filter(named, lambda t: t.isNotNull() & ~t.endswith("="))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9) -> DataFrame:
-    """``rule_id``, ``tokens``, ``verdict``, ``confidence`` and ``support`` from ``tokens`` and ``verdict``.
+def group_tokens(labelled: DataFrame, min_support: float) -> dict[str, str]:
+    """The item of each token that is frequent enough in ``labelled`` to be in a rule.
 
-    A row of at most eight tokens holds 256 combinations, so there are at most ``256 / min_support`` rules a verdict.
+    Tokens that stand in exactly the same rows share an item, as any of them makes the same rules as all of them.
+    So parts that always go together, such as the parameters of one link, don't multiply the combinations. There
+    are at most as many frequent tokens as a row has on average, divided by ``min_support``.
     """
+    rows = F.sum(F.xxhash64("tokens").cast("decimal(20,0)"))  # equal for equal sets of rows
+    counted = labelled.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("met"), rows.alias("rows")).where(F.col("met") >= min_support * labelled.count())
+    same = counted.groupBy("met", "rows").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    return {token: group["tokens"][0] for group in same.collect() for token in group["tokens"]}
+
+
+def token_items(tokens: Column, groups: dict[str, str]) -> Column:
+    """The sorted items of the tokens that have one, each as often as there are tokens for it."""
+    texts = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
+    item = F.map_from_arrays(texts(groups), texts(groups.values()))
+    return F.array_sort(F.filter(F.transform(tokens, lambda token: F.try_element_at(item, token)), lambda i: i.isNotNull()))
+
+
+def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9) -> DataFrame:
+    """``rule_id``, ``tokens``, ``verdict``, ``confidence`` and ``support`` from ``tokens`` and ``verdict``."""
     label = F.concat(F.lit("verdict "), F.col("verdict"))
     baskets = labelled.where("verdict IS NOT NULL").select(F.array_append("tokens", label).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
@@ -79,19 +104,21 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
 
 
 def match_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each distinct ``tokens`` of ``baskets`` that a rule fits, the ``mined`` verdict and its ``confidence``.
+    """For each distinct ``items`` of ``baskets`` that a rule fits, the ``mined`` verdict and its ``confidence``.
 
-    The rules are indexed by token. A rule fits when all of its tokens are met; the most confident one
-    wins, then the one with more tokens, more support, and blocking before allowing.
+    The rules are indexed by item. A rule fits when all of its items are met; the most confident one wins, then the
+    one with more of the URL's tokens, more support, and blocking before allowing.
     """
-    index = rules.select("rule_id", "verdict", "confidence", "support", F.size("tokens").alias("length"),
-                         F.explode("tokens").alias("token"))
+    index = rules.select("rule_id", "verdict", "confidence", "support", F.size("tokens").alias("size"),
+                         F.explode("tokens").alias("item"))
     best = F.max(F.struct("confidence", "length", "support", "verdict"))
     return (
-        baskets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(index, "token")
-        .groupBy("tokens", "rule_id", "verdict", "confidence", "support", "length").agg(F.count("*").alias("met"))
-        .where("met = length").groupBy("tokens").agg(best.alias("best"))
-        .select("tokens", F.col("best.verdict").alias("mined"), F.col("best.confidence").alias("confidence"))
+        baskets.select("items").distinct().select("items", F.explode("items").alias("item"))
+        .groupBy("items", "item").agg(F.count("*").alias("n")).join(index, "item")
+        .groupBy("items", "rule_id", "verdict", "confidence", "support", "size")
+        .agg(F.count("*").alias("met"), F.sum("n").alias("length"))
+        .where("met = size").groupBy("items").agg(best.alias("best"))
+        .select("items", F.col("best.verdict").alias("mined"), F.col("best.confidence").alias("confidence"))
     )
 
 
@@ -110,7 +137,10 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, min_support
         .select("page_id", "host", "path", "fixed.rule", F.col("fixed.verdict").alias("verdict"),
                 url_tokens(F.coalesce("url", F.lit("")), F.col("host"), F.col("path")).alias("tokens"))
     )
-    mined = match_rules(judged.where("verdict IS NULL"), mine_rules(judged, min_support, min_confidence))
-    return judged.join(mined, "tokens", "left").select(
+    groups = group_tokens(judged.where("verdict IS NOT NULL"), min_support)
+    judged = judged.withColumn("items", token_items(F.col("tokens"), groups)).drop("tokens")
+    rules = mine_rules(judged.select(F.array_distinct("items").alias("tokens"), "verdict"), min_support, min_confidence)
+    mined = match_rules(judged.where("verdict IS NULL"), rules)
+    return judged.join(mined, "items", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict"),
         F.when(F.col("verdict").isNull(), F.col("confidence")).alias("confidence"))

@@ -85,6 +85,17 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_every_part_of_a_url_can_make_a_rule(spark):
+    # Made-up URLs. Thirty parameters that always go together have 2 ** 30 combinations.
+    many = "&".join(f"p{i}=1" for i in range(30))
+    block = ["http://www.pills.shop.com/de/1", "http://a.b.com/de/x/y/buy/1", f"http://a.b.com/de/1?id=1&{many}"]
+    allow = ["http://www.books.shop.com/fr/1", "http://a.b.com/fr/x/y/read/1", "http://a.b.com/fr/1?id=1"]
+    asked = ["http://www.pills.shop.net/", "http://c.net/z/z/buy", "http://c.net/?id=2&p7=3", "http://www.books.shop.net/"]
+    pages = spark.createDataFrame(list(enumerate(asked + (block + allow) * 20)), "page_id long, url string")
+    rows = {r["page_id"]: r for r in url_rules.judge_urls(pages).where("page_id < 4").collect()}
+    assert [(rows[i]["verdict"], rows[i]["confidence"]) for i in range(4)] == [("block", 1.0)] * 3 + [("allow", 1.0)]
+
+
 def test_mined_rules_hold_their_limits(spark):
     rows = [(["a", "b"], "block")] * 9 + [(["a", "b"], "allow")] + [(["a"], "allow")] * 10
     rules = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.3, 0.85)
