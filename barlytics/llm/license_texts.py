@@ -1,5 +1,7 @@
 """Wordings of known licences by SPDX identifier: full texts, and the notices that point to a licence."""
 
+import re
+
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -45,13 +47,29 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+CLAUSE_3 = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+"""
+BSD_3_CLAUSE = BSD_2_CLAUSE.replace("\nTHIS SOFTWARE IS", CLAUSE_3 + "THIS SOFTWARE IS")
+#: The same texts with bullets in place of numbers.
+BSD_2_BULLETS, BSD_3_BULLETS = (re.sub(r"(?m)^\d\. ", "* ", text) for text in (BSD_2_CLAUSE, BSD_3_CLAUSE))
+
 LICENSE_TEXTS = {
     "MIT": (
         MIT, "MIT License" + MIT, "The MIT License (MIT)" + MIT,
         "Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT",
     ),
     "ISC": (ISC, "ISC License" + ISC, "Licensed under the ISC License.", "SPDX-License-Identifier: ISC"),
-    "BSD-2-Clause": (BSD_2_CLAUSE, "BSD 2-Clause License" + BSD_2_CLAUSE, "SPDX-License-Identifier: BSD-2-Clause"),
+    "BSD-2-Clause": (
+        BSD_2_CLAUSE, "BSD 2-Clause License" + BSD_2_CLAUSE, BSD_2_BULLETS, "BSD 2-Clause License\n" + BSD_2_BULLETS,
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ),
+    "BSD-3-Clause": (
+        BSD_3_CLAUSE, "BSD 3-Clause License" + BSD_3_CLAUSE, BSD_3_BULLETS, "BSD 3-Clause License\n" + BSD_3_BULLETS,
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License");', "SPDX-License-Identifier: Apache-2.0",
@@ -68,3 +86,58 @@ LICENSE_TEXTS = {
     ),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }
+
+#: SHA-256 of the canonical form of long licences, with and without their instructions for use.
+LICENSE_DIGESTS = {
+    "Apache-2.0": (
+        "4a6318c7afd8feed8c4463ea5ae0f2f609d433928a8b17f31104c8e7743de2c5",
+        "4db164cc277b72e3d03f4161513c53b32de1cf3a402162a025e00d038383a74f",
+        "b93faad605f4e5d56d92cb01789c993887913c893e441b2305b4f880a9cead93",
+    ),
+    "GPL-1.0-only": (
+        "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc",
+        "8f586b09c093668e2db772bdcfc1d5dc0b03e0e862fccbff035e1bf134e9b224",
+    ),
+    "GPL-2.0-only": (
+        "aa997bc1c3422ccdc7ccabdc6f9aaa9ce2ebeed7be208887d2b13ff901326c75",
+        "c2eea7a9d82a254e540a96d8107801d93d00bcef2742a78b7e8e8d0c0efcbd1c",
+        "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34",
+        "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
+    ),
+    "GPL-3.0-only": (
+        "a8cd54d6683aa630f0b8d05d56184ad91dc486756da2df61c94d3e4e8d5ecb68",
+        "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636",
+    ),
+    "LGPL-2.0-only": (
+        "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260",
+        "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908",
+    ),
+    "LGPL-2.1-only": (
+        "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4",
+        "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891",
+    ),
+    "LGPL-3.0-only": (
+        "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    ),
+    "MPL-1.1": (
+        "3f0343dd4f3b064be36e0c6584737c9b7bb5c322721694563f9009e088ce96d1",
+    ),
+    "MPL-2.0": (
+        "4544af666fc42fe3ea03e86d5db9fef4f4c41c50c15f04550119fdb67822747b",
+    ),
+    "BSD-3-Clause": (
+        "3d151449461c0c776e892a4dc41cac0d251eb00c9fc49d2d48802d9bed818fe9",
+    ),
+    "CC0-1.0": (
+        "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
+    ),
+    "CC-BY-SA-4.0": (
+        "6fd32d7fe30fa66c101714769c97e3e375bdf90cc19532508e2dfb4d98a92a9d",
+    ),
+    "GFDL-1.2-only": (
+        "5379e6f33e826ba185b23fd11a414555c2161fda481478babd1e73a3ae098a71",
+    ),
+    "GFDL-1.3-only": (
+        "93d6108daecdddc5f284cf8f2512fb0d72f6e9ee12381feb9704ba194b00c3e6",
+    ),
+}

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm.license_texts import LICENSE_TEXTS
+from barlytics.llm.license_texts import LICENSE_DIGESTS, LICENSE_TEXTS
 
 #: Spellings that mean the same, as patterns over lower-case words, with the one that stays.
 EQUIVALENTS = {
@@ -51,11 +51,14 @@ def digests(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def known_licenses(spark: SparkSession, texts: dict[str, tuple[str, ...]] = LICENSE_TEXTS) -> DataFrame:
-    """``license`` and ``digest`` for every known wording."""
+def known_licenses(spark: SparkSession, texts: dict[str, tuple[str, ...]] = LICENSE_TEXTS,
+                   long_texts: dict[str, tuple[str, ...]] = LICENSE_DIGESTS) -> DataFrame:
+    """``license`` and ``digest`` for every known wording; of ``long_texts`` only the digests are given."""
     rows = [(name, text) for name, wordings in texts.items() for text in wordings]
     wordings = digests(spark.createDataFrame(rows, "license string, text string"), "license")
-    return wordings.where("whole").select("license", "digest").distinct()
+    given = spark.createDataFrame([(name, digest) for name, known in long_texts.items() for digest in known],
+                                  "license string, digest string")
+    return wordings.where("whole").select("license", "digest").unionByName(given).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

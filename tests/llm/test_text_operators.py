@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 import xxhash
@@ -159,6 +160,17 @@ def test_quality_counts_and_verdicts(spark):
         assert row["base_failed"] == (len(words) < 10 or 100 * len(twice) > 20 * len(words))
 
 
+def test_full_licenses_are_found(spark):
+    from barlytics.llm.license_texts import BSD_3_CLAUSE
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only",
+             "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0"}
+    here = {file: name for file, name in names.items() if (folder / file).exists()}
+    texts = [BSD_3_CLAUSE, *((folder / file).read_text() for file in here)]
+    rows = {r["doc_id"]: r["text_license"] for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == ["BSD-3-Clause", *here.values()]
+
+
 def test_license_scan(spark):
     from barlytics.llm.license_texts import MIT
     british = MIT.replace("sublicense", "sub-licence").replace("\n", "\n * ").upper()
