@@ -91,7 +91,6 @@ LICENSE_TEXTS = {
 LICENSE_DIGESTS = {
     "Apache-2.0": (
         "4a6318c7afd8feed8c4463ea5ae0f2f609d433928a8b17f31104c8e7743de2c5",
-        "4db164cc277b72e3d03f4161513c53b32de1cf3a402162a025e00d038383a74f",
         "b93faad605f4e5d56d92cb01789c993887913c893e441b2305b4f880a9cead93",
     ),
     "GPL-1.0-only": (
@@ -105,8 +104,10 @@ LICENSE_DIGESTS = {
         "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
     ),
     "GPL-3.0-only": (
-        "a8cd54d6683aa630f0b8d05d56184ad91dc486756da2df61c94d3e4e8d5ecb68",
-        "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636",
+        "0d3c171c5c43c8ba6cb7c5850249fc6766dd85cca709271b31086b150e91716e",
+        "69a19fa00710a84d83ec8e9bb9b15c7f42c9598b02028ac43f385e2eb740206b",
+        "8fad57b7514963b0b2cdf15e7e136927e96df62825eb4d2dbacfa1b4c70afd75",
+        "92f86bbf16b3c7beaf4c1a82ea5d81b358634e9123c8790121ec9fe76310a506",
     ),
     "LGPL-2.0-only": (
         "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260",
@@ -126,7 +127,7 @@ LICENSE_DIGESTS = {
         "4544af666fc42fe3ea03e86d5db9fef4f4c41c50c15f04550119fdb67822747b",
     ),
     "BSD-3-Clause": (
-        "3d151449461c0c776e892a4dc41cac0d251eb00c9fc49d2d48802d9bed818fe9",
+        "21ce5e311a0ef74591e636cf6d0a236029bcaa0ee86324ac68d5748657aa8651",
     ),
     "CC0-1.0": (
         "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",

@@ -24,12 +24,18 @@ EQUIVALENTS = {
 }
 COPYRIGHT_MARKS = ("copyright", "©", "(c)")
 COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(copyright|©|\(c\))[^\n]*(\d{4}|©|\(c\))[^\n]*$"
+RESERVED_LINE = r"(?:\n[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$)?"
+#: Copyright lines without a year, at the start of a paragraph: further down, a line of prose may begin with the word.
+UNDATED_LINE = r"[^\p{L}\p{N}\n©]*(?:copyright\b|©)[^\n]*"
+UNDATED_LINES = rf"(?m)^(?<![\p{{L}}\p{{N}}][^\p{{L}}\p{{N}}\n]{{0,99}}\n){UNDATED_LINE}(?:\n{UNDATED_LINE})*{RESERVED_LINE}"
 
 
 def digests(texts: DataFrame, key: str) -> DataFrame:
     """``key``, ``whole`` and ``digest``: one row for each ``text`` as a whole, and one for each of its lines with words.
 
     The canonical form is lower-case words with one space between them, without copyright lines, in one spelling.
+    Whole texts also lose copyright lines without a year, and "All rights reserved." right under a copyright line, unless
+    nothing else is left; as a single line it is a notice.
     """
     # Plain substring searches tell which texts need the costly patterns at all.
     any_of = lambda text, words: reduce(or_, [F.contains(text, F.lit(word)) for word in words])
@@ -37,15 +43,18 @@ def digests(texts: DataFrame, key: str) -> DataFrame:
     plain = F.regexp_replace(
         F.when(any_of(low, COPYRIGHT_MARKS), F.regexp_replace(low, COPYRIGHT_LINE, " ")).otherwise(low), r"[^\p{L}\p{N}\n]+", " ")
     lines = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    body = F.regexp_replace(F.regexp_replace(low, COPYRIGHT_LINE + RESERVED_LINE, " "), UNDATED_LINES, " ")
+    body = F.when(any_of(low, COPYRIGHT_MARKS), F.trim(F.regexp_replace(body, r"[^\p{L}\p{N}]+", " ")))
     part = lambda whole, text: F.struct(F.lit(whole).alias("whole"), text.alias("part"))
     parts = F.concat(F.array(part(True, F.col("all"))), F.transform("lines", lambda line: part(False, line)))
     spelled = F.col("part")
     for found, kept in EQUIVALENTS.items():
         spelled = F.regexp_replace(spelled, rf"\b{found}\b", kept)
     return (
-        texts.where("text IS NOT NULL").select(key, F.lower("text").alias("low")).select(key, lines.alias("lines"))
-        .withColumn("all", F.array_join("lines", " ")).withColumn(
-            "respell", any_of(F.concat(F.lit(" "), "all", F.lit(" ")), [f" {word} " for word in EQUIVALENTS]))
+        texts.where("text IS NOT NULL").select(key, F.lower("text").alias("low"))
+        .select(key, lines.alias("lines"), body.alias("body")).withColumn("joined", F.array_join("lines", " "))
+        .withColumn("all", F.when(F.col("body") != "", F.col("body")).otherwise(F.col("joined")))
+        .withColumn("respell", any_of(F.concat(F.lit(" "), "joined", F.lit(" ")), [f" {word} " for word in EQUIVALENTS]))
         .select(key, "respell", F.explode(parts).alias("p")).select(key, "respell", "p.*")
         .select(key, "whole", F.sha2(F.when(F.col("respell"), spelled).otherwise(F.col("part")), 256).alias("digest"))
     )

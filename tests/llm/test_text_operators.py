@@ -171,6 +171,18 @@ def test_full_licenses_are_found(spark):
     assert [rows[i] for i in range(len(texts))] == ["BSD-3-Clause", *here.values()]
 
 
+def test_copyright_headers_do_not_hide_a_license(spark):
+    from barlytics.llm.license_texts import BSD_2_CLAUSE, MIT
+    wrapped = MIT.replace("AUTHORS OR\nCOPYRIGHT", "AUTHORS OR COPYRIGHT\n")
+    heads = ["Copyright Jane Doe\n", "Copyright 1999 Jane Doe\nAll rights reserved.\n",
+             "# Copyright Jane Doe\r\n# Copyright John Doe\r\n# All rights reserved.\r\n"]
+    texts = [head + body for head in heads for body in (MIT, wrapped, BSD_2_CLAUSE)] + [heads[1], "All rights reserved."]
+    rows = {r["doc_id"]: r for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert [rows[i]["text_license"] for i in range(len(texts))] == ["MIT", "MIT", "BSD-2-Clause"] * 3 + [reserved] * 2
+    assert [rows[i]["notices"] for i in (0, 3)] == [[], [reserved]]
+
+
 def test_license_scan(spark):
     from barlytics.llm.license_texts import MIT
     british = MIT.replace("sublicense", "sub-licence").replace("\n", "\n * ").upper()
