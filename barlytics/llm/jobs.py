@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import decontamination, divergence, licenses, mixing, sharding, simhash, substrings, toxicity, url_rules
+from barlytics.llm import (decontamination, divergence, importance, licenses, mixing, sharding, simhash, substrings, token_files,
+                           toxicity, url_rules)
 from barlytics.llm.words import read_table
 from barlytics.session import new_run_root
 
@@ -75,3 +78,21 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and a verdict for each document by how far it is from its language."""
     return divergence.quality_rules(read_table(spark, tables_dir, "documents"))
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for being like the benchmark texts, with every document's weight and score."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's ids stand in a token table of all documents, with their checksum as read back from it.
+
+    The tokenizer file is ``word_bpe_49k.json`` in ``tokenizer_dir``, which defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    root = new_run_root(spark, "tokens")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # This tokenizer drops white space, so words can be encoded one by one.
+    token_files.write_token_table(read_table(spark, tables_dir, "documents"), root, path, end_id=1, by_word=True)
+    return token_files.read_documents(spark, root).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
