@@ -13,6 +13,8 @@ Ids have a fixed width, so id ``i`` of a block stands at bit ``i * bits``, and a
 from __future__ import annotations
 
 import math
+import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +29,7 @@ from tokenizers import Tokenizer
 PART_BYTES = 32_000_000
 #: A block ends with the document that brings it to so many ids.
 BLOCK_IDS = 1 << 16
-#: Words whose ids a task remembers; beyond that it starts anew.
+#: Words whose ids a worker remembers; beyond that it starts anew.
 KNOWN_WORDS = 1 << 20
 #: Ids packed or unpacked in one go: a multiple of eight, so that each go ends with a whole byte.
 STEP = 1 << 16
@@ -59,11 +61,6 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     return ids
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
-
-
 class Encoder:
     """Texts to ids with a tokenizer file.
 
@@ -72,10 +69,12 @@ class Encoder:
     """
 
     def __init__(self, path: str, by_word: bool):
-        self.tokenizer, self.by_word, self.known = _tokenizer(path), by_word, {}
+        # Spark runs a task on every core; the tokenizer's own threads would only get in their way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.by_word, self.known = Tokenizer.from_file(path), by_word, {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str | None) -> np.ndarray:
         if not self.by_word:
@@ -88,6 +87,12 @@ class Encoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, by_word: bool) -> Encoder:
+    """One encoder for all tasks of a worker, which then know the words of those before."""
+    return Encoder(path, by_word)
+
+
 def write_token_table(docs: DataFrame, root: str, tokenizer_path: str, end_id: int, by_word: bool = False,
                       block_ids: int = BLOCK_IDS) -> None:
     """Encode ``text`` of every row, put ``end_id`` after it, and write a token table to the new folder ``root``.
@@ -104,7 +109,7 @@ def write_token_table(docs: DataFrame, root: str, tokenizer_path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, first = TaskContext.get().partitionId(), 0, 0
-        encoder, end = Encoder(tokenizer_path, by_word), np.array([end_id], np.uint32)
+        encoder, end = _encoder(tokenizer_path, by_word), np.array([end_id], np.uint32)
         doc_ids, held, n = [], [], 0
 
         def finished() -> pa.RecordBatch:
