@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions import KEY, nan_to_null, pick_one
+from barlytics.functions import BAR_FIELDS, KEY, nan_to_null, pick_one
+
+#: Which of a key's rows is the bar: the latest load, then the greatest values, missing ones lowest.
+VALUE_ORDER = ("close", "open", "high", "low", "volume")
+
+
+def _values() -> list[Column]:
+    return [F.col(c) if c == "volume" else nan_to_null(c) for c in VALUE_ORDER]
 
 
 def latest_bars(prices: DataFrame) -> DataFrame:
@@ -17,9 +24,35 @@ def latest_bars(prices: DataFrame) -> DataFrame:
     the same table. Copies are cut to one per key in each map task before the
     shuffle (see :func:`pick_one`).
     """
-    order = [
-        F.col("run_ts"),
-        nan_to_null("close"), nan_to_null("open"), nan_to_null("high"), nan_to_null("low"),
-        F.col("volume"),
-    ]
-    return pick_one(prices, KEY, order, largest=True)
+    return pick_one(prices, KEY, [F.col("run_ts"), *_values()], largest=True)
+
+
+def mark_bars(prices: DataFrame) -> DataFrame:
+    """``prices`` with ``is_bar``: true for the one row of each key that :func:`latest_bars` keeps."""
+    ranked = [F.col("run_ts"), *_values(), *[F.col(c) for c in prices.columns if c not in KEY]]
+    order = Window.partitionBy(*KEY).orderBy(*[c.desc_nulls_last() for c in ranked])
+    return prices.withColumn("is_bar", F.row_number().over(order) == 1)
+
+
+def bar_versions(prices: DataFrame) -> DataFrame:
+    """Every version of each bar, with the period in which it was the loaded one.
+
+    One row for each key and longest period in which the five fields stay the same (NULL equals NULL, NaN equals NaN): from
+    ``valid_from``, the first ``run_ts`` with these values, until ``valid_to``, when the next version begins, or NULL for the current
+    one. So the bars as known at instant ``t`` are the rows with ``valid_from <= t`` and ``valid_to`` NULL or later than ``t``. Of rows with
+    one key and ``run_ts`` only the one that :func:`latest_bars` prefers counts.
+    """
+    loads = pick_one(prices, [*KEY, "run_ts"], _values(), largest=True)
+    w = Window.partitionBy(*KEY).orderBy("run_ts")
+    values = F.struct(*BAR_FIELDS)
+    changed = F.lag(values).over(w).isNull() | ~F.lag(values).over(w).eqNullSafe(values)
+    return (
+        loads.withColumn("_changed", changed).where("_changed")
+        .select(*KEY, *BAR_FIELDS, F.col("run_ts").alias("valid_from"), F.lead("run_ts").over(w).alias("valid_to"))
+    )
+
+
+def known_at(versions: DataFrame, instant: Column) -> DataFrame:
+    """The bars as they were known at an instant, from :func:`bar_versions`."""
+    return versions.where((F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant))).drop(
+        "valid_from", "valid_to")

@@ -120,6 +120,19 @@ def skipped_tickers(watchlist: DataFrame, wide: DataFrame) -> DataFrame:
     )
 
 
+def landed_faults(landing: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Landed rows as they are, with ``symbol`` (normalised) and ``reason``: why a row can't be loaded, or NULL if it can."""
+    known = symbols.select(F.col("ticker").alias("symbol"), F.lit(True).alias("_known")).distinct()
+    reason = (
+        F.when(F.col("ticker").isNull(), "null symbol")
+        .when(F.col("_known").isNull(), "unknown symbol")
+        .when(F.col("trade_date").isNull(), "null date")
+        .when(all_missing(), "all fields missing")
+    )
+    return landing.withColumn("symbol", normalize_symbol("ticker")).join(known, "symbol", "left").select(
+        *landing.columns, "symbol", reason.alias("reason"))
+
+
 def landing_rows(landing: DataFrame) -> DataFrame:
     """Landed rows with a normalised symbol and both symbol and date present."""
     return landing.withColumn("ticker", normalize_symbol("ticker")).where(
@@ -156,6 +169,38 @@ def last_landed(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     return pick_one(rows, by or KEY, order, largest=True)
 
 
+def chosen_landed(landing: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The landed row of each (ticker, trade_date) that loading all files leaves in the price table."""
+    usable = landed_faults(landing, symbols).where(F.col("reason").isNull())
+    return last_landed(usable.withColumn("ticker", F.col("symbol")).drop("symbol", "reason"))
+
+
+def reconcile(landing: DataFrame, bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Every (ticker, trade_date) on which landed files and stored ``bars`` disagree.
+
+    ``finding`` is ``not loaded`` (landed only), ``not landed`` (stored for a watchlist symbol and a date that has landed bars, but not
+    landed itself) or ``differs``, with the unequal ``fields``. NaN counts as NULL, which equals only NULL. ``landed_close``,
+    ``stored_close`` and ``file_name`` are NULL for a missing side.
+    """
+    chosen = chosen_landed(landing, symbols)
+    landed = to_price_rows(chosen, F.col("landed_at")).join(chosen.select(*KEY, "file_name"), KEY)
+    dates = landed.select("trade_date").distinct().withColumn("_covered", F.lit(True))
+    stored = bars.join(dates, "trade_date", "left").join(symbols.select("ticker", F.lit(True).alias("_listed")).distinct(), "ticker", "left")
+    stored = stored.select(*KEY, *[(nan_to_null(c) if c != "volume" else F.col(c)).alias(c) for c in BAR_FIELDS],
+                           (F.col("_covered") & F.col("_listed")).alias("_expected"), F.lit(True).alias("_stored"))
+    both = landed.alias("l").join(stored.alias("s"), KEY, "full")
+    unequal = F.array_join(F.array_compact(F.array(*[
+        F.when(~F.col(f"l.{c}").eqNullSafe(F.col(f"s.{c}")), c) for c in BAR_FIELDS])), ",")
+    finding = (
+        F.when(F.col("_stored").isNull(), "not loaded")
+        .when(F.col("file_name").isNull(), F.when(F.col("_expected"), "not landed"))
+        .when(unequal != "", "differs")
+    )
+    return both.withColumn("finding", finding).where(F.col("finding").isNotNull()).select(
+        *KEY, "finding", F.when(F.col("finding") == "differs", unequal).alias("fields"),
+        F.col("l.close").alias("landed_close"), F.col("s.close").alias("stored_close"), "file_name")
+
+
 def dedup_bars(landing: DataFrame) -> DataFrame:
     """Landed bars reduced to one row per (ticker, trade_date), the first landed winning."""
     return first_landed(landing_rows(landing)).select(

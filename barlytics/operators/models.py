@@ -31,7 +31,7 @@ def stock_daily_metrics(bars: DataFrame, windows: tuple[int, ...] = (10, 20, 50)
     )
 
 
-def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window") -> DataFrame:
+def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window", ahead: tuple[int, ...] = ()) -> DataFrame:
     """Every return row with the mart's features, before the ``return_50d`` cut.
 
     Return rows are bars with a non-null previous close; all windows count them.
@@ -41,6 +41,8 @@ def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window") -> Da
     ``rank_strategy`` ``"window"`` ranks with one window per date: a date holds at
     most one row per listed symbol, which bounds the task. ``"distributed"`` uses
     :func:`row_number_within`, which splits a heavy date across tasks.
+
+    For each k of ``ahead`` a column ``close_in_<k>`` has the ticker's close k return rows later.
     """
     w = by_ticker()
     rows = (
@@ -55,6 +57,7 @@ def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window") -> Da
         *[(ratio(close, F.lag("close", k).over(w)) - 1).alias(f"return_{k}d") for k in (5, 20, 50)],
         F.avg("volume").over(preceding(20)).alias("avg_volume_20d"),
         F.max("close").over(preceding(20)).alias("high_20d"),
+        *[F.lead("close", k).over(w).alias(f"close_in_{k}") for k in ahead],
     )
     feats = feats.withColumn("vol_20d", F.stddev_samp("daily_return").over(preceding(20)))
     volume_up = F.col("volume") > F.col("avg_volume_20d")
@@ -71,7 +74,7 @@ def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window") -> Da
         F.when(volume_up, 1).otherwise(0).alias("is_volume_spike"),
         F.when((close >= F.lit(0.99) * F.col("high_20d")) & (F.col("return_20d") > 0) & volume_up, 1)
         .otherwise(0).alias("is_breakout_candidate"),
-        rank.alias("momentum_rank"),
+        rank.alias("momentum_rank"), *[f"close_in_{k}" for k in ahead],
     )
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlytics.functions import by_ticker, pct, ratio, return_rows, round2, runs
+from barlytics.functions import by_ticker, islands, pct, ratio, return_rows, round2, runs
 
 
 def _direction(change) -> F.Column:
@@ -64,3 +64,85 @@ def longest_winning_streak(bars: DataFrame) -> DataFrame:
     )
     streaks = runs(rows, "win", F.col("win"), 1)
     return streaks.groupBy("ticker").agg(F.max("streak_length").alias("max_streak"))
+
+
+# ---- runs of rising and falling closes, summarised by month so that summaries can be merged ----
+
+LIVE_SCHEMA = "ticker string, direction string, run_length long, run_start date, longest_up long, longest_down long"
+
+
+def _month(day: str = "trade_date") -> F.Column:
+    return F.trunc(day, "month")
+
+
+def last_closes(bars: DataFrame) -> DataFrame:
+    """The last bar's close (NULL included) of each ticker and month, as ``ticker``, ``month`` and ``last_close``."""
+    return bars.groupBy("ticker", _month().alias("month")).agg(F.max_by("close", "trade_date").alias("last_close"))
+
+
+def carry_closes(closes: DataFrame) -> DataFrame:
+    """``closes`` with the ``carried`` close before each month and the ``previous_month`` that it comes from."""
+    w = by_ticker("month")
+    return closes.withColumns({"carried": F.lag("last_close").over(w), "previous_month": F.lag("month").over(w)})
+
+
+def monthly_runs(bars: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """One row for each ticker and month of ``bars``: its last close, and the runs of rising and falling closes within it.
+
+    A bar counts if the one before it has a close. It is ``up`` or ``down`` from that close, or ``flat`` if the closes are equal or
+    one is missing. ``first_*`` and ``last_*`` describe the month's first and last run, which may go on in its neighbours, and
+    ``longest_up`` and ``longest_down`` all of its runs. ``bars`` has whole months. ``carried`` gives the close before each; without it, they
+    must be all months.
+    """
+    closes = last_closes(bars)
+    carried = carry_closes(closes) if carried is None else carried
+    before = carried.select("ticker", "month", "carried")
+    lagged = bars.select("ticker", "trade_date", "close", _month().alias("month"), F.row_number().over(_in_month()).alias("_n"),
+                         F.lag("close").over(_in_month()).alias("_lag")).join(before, ["ticker", "month"], "left")
+    previous = F.when(F.col("_n") == 1, F.col("carried")).otherwise(F.col("_lag"))
+    rows = lagged.withColumn("previous", previous).where(F.col("previous").isNotNull())
+    numbers = ~F.isnan("close") & ~F.isnan("previous")
+    direction = (F.when(numbers & (F.col("close") > F.col("previous")), "up")
+                 .when(numbers & (F.col("close") < F.col("previous")), "down").otherwise("flat"))
+    rows = rows.withColumn("direction", direction).withColumn("_label", F.concat(F.col("month").cast("string"), "direction"))
+    found = islands(rows, "_label").groupBy("ticker", "month", "direction", "streak_group").agg(
+        F.min("trade_date").alias("start"), F.count(F.lit(1)).alias("length"))
+    run = F.struct("direction", "length", "start")
+    longest = lambda way: F.coalesce(F.max(F.when(F.col("direction") == way, F.col("length"))), F.lit(0))
+    summary = found.groupBy("ticker", "month").agg(
+        F.count(F.lit(1)).alias("runs"), F.min_by(run, "start").alias("first"), F.max_by(run, "start").alias("last"),
+        longest("up").alias("longest_up"), longest("down").alias("longest_down"))
+    return closes.join(summary, ["ticker", "month"], "left").select(
+        "ticker", "month", "last_close", F.coalesce("runs", F.lit(0)).alias("runs"),
+        F.col("first.direction").alias("first_direction"), F.col("first.length").alias("first_length"),
+        F.col("last.direction").alias("last_direction"), F.col("last.length").alias("last_length"), F.col("last.start").alias("last_start"),
+        "longest_up", "longest_down")
+
+
+def _in_month() -> WindowSpec:
+    return Window.partitionBy("ticker", _month()).orderBy("trade_date")
+
+
+def merge_months(months: DataFrame) -> DataFrame:
+    """Each ticker's current run and longest runs from its :func:`monthly_runs`, in order of the months.
+
+    A month's first run goes on from the last run before it if both have one direction.
+    """
+    ordered = months.where(F.col("runs") > 0).groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct(
+        "month", "runs", "first_direction", "first_length", "last_direction", "last_length", "last_start", "longest_up", "longest_down"))).alias("months"))
+    nothing = F.lit(0).cast("long")
+    start = F.struct(F.lit("").alias("direction"), nothing.alias("length"), F.lit(None).cast("date").alias("start"),
+                     nothing.alias("longest_up"), nothing.alias("longest_down"))
+
+    def add(done: F.Column, month: F.Column) -> F.Column:
+        joined = F.when(done["direction"] == month["first_direction"], done["length"]).otherwise(0) + month["first_length"]
+        goes_on = (month["runs"] == 1) & (done["direction"] == month["first_direction"])
+        longest = lambda way: F.greatest(done[f"longest_{way}"], month[f"longest_{way}"],
+                                         F.when(month["first_direction"] == way, joined).otherwise(0)).alias(f"longest_{way}")
+        return F.struct(
+            month["last_direction"].alias("direction"), F.when(month["runs"] == 1, joined).otherwise(month["last_length"]).alias("length"),
+            F.when(goes_on, done["start"]).otherwise(month["last_start"]).alias("start"), longest("up"), longest("down"))
+
+    return ordered.select("ticker", F.aggregate("months", start, add).alias("now")).select(
+        "ticker", "now.direction", F.col("now.length").alias("run_length"), F.col("now.start").alias("run_start"),
+        "now.longest_up", "now.longest_down")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators import models
-from barlytics.operators.bars import latest_bars
+from barlytics.operators.bars import bar_versions, latest_bars
 from barlytics.session import new_run_root
 from barlytics.sources import inputs
 from barlytics.sources.store import TableStore
@@ -49,3 +49,9 @@ def build_mart_features(spark: SparkSession, tables_dir: str, store: TableStore
     store = open_store(spark, store)
     bars = latest_bars(inputs.stock_prices(spark, tables_dir))
     return store.write("mart_stock_features", models.mart_stock_features(bars, rank_strategy))
+
+
+def price_versions(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace ``price_versions`` with every version of each bar and its period (see :func:`barlytics.operators.bars.bar_versions`)."""
+    store = open_store(spark, store)
+    return store.write("price_versions", bar_versions(inputs.stock_prices(spark, tables_dir)))

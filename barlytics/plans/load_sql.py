@@ -193,3 +193,38 @@ gaps AS (
   GROUP BY ALL
 )
 SELECT * FROM gaps"""
+
+_LAST_ORDER = ", ".join(f"{_nn(c)} DESC NULLS LAST" for c in ("close", "open", "high", "low", "volume"))
+
+#: The landed row of each key that loading all files leaves, as ``lasts``.
+CHOSEN_LANDED_CTE = WATCHLIST_CTE + "," + LANDING_CTE + f""",
+lasts AS (
+  SELECT * FROM landing WHERE ticker IN (SELECT ticker FROM wl) AND trade_date IS NOT NULL AND NOT ({ALL_MISSING})
+  QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY landed_at DESC, file_name DESC, {_LAST_ORDER}) = 1)"""
+
+_STORED_CTE = f"""
+stored AS (
+  SELECT * FROM stock_prices
+  QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY run_ts DESC, {_LAST_ORDER}) = 1)"""
+
+RECONCILE_VENDOR_FILES_SQL = "WITH" + CHOSEN_LANDED_CTE + "," + _STORED_CTE + f""",
+l AS (SELECT p.*, lasts.file_name FROM ({_price_rows("lasts", "landed_at")}) p JOIN lasts USING (ticker, trade_date)),
+both_sides AS (
+  SELECT coalesce(l.ticker, s.ticker) AS ticker, coalesce(l.trade_date, s.trade_date) AS trade_date,
+    l.ticker IS NOT NULL AS landed, s.ticker IS NOT NULL AS is_stored, l.close AS landed_close, s.close AS stored_close, file_name,
+    concat_ws(',', CASE WHEN l.open IS DISTINCT FROM s.open THEN 'open' END, CASE WHEN l.high IS DISTINCT FROM s.high THEN 'high' END,
+      CASE WHEN l.low IS DISTINCT FROM s.low THEN 'low' END, CASE WHEN l.close IS DISTINCT FROM s.close THEN 'close' END,
+      CASE WHEN l.volume IS DISTINCT FROM s.volume THEN 'volume' END) AS fields
+  FROM l FULL JOIN stored s ON l.ticker = s.ticker AND l.trade_date = s.trade_date)
+SELECT ticker, trade_date, 'not loaded' AS finding, NULL AS fields, landed_close, stored_close, file_name FROM both_sides WHERE NOT is_stored
+UNION ALL SELECT ticker, trade_date, 'not landed', NULL, landed_close, stored_close, file_name FROM both_sides
+  WHERE NOT landed AND ticker IN (SELECT ticker FROM wl) AND trade_date IN (SELECT trade_date FROM l)
+UNION ALL SELECT ticker, trade_date, 'differs', fields, landed_close, stored_close, file_name FROM both_sides
+  WHERE landed AND is_stored AND fields <> ''"""
+
+REPAIR_PRICE_HISTORY_SQL = "WITH" + CHOSEN_LANDED_CTE + "," + _STORED_CTE + f""",
+kept AS (SELECT * FROM stored WHERE dayofweek(trade_date) NOT IN (0, 6) AND trade_date NOT IN {CLOSED})
+SELECT * FROM kept
+UNION ALL SELECT * FROM ({_price_rows("lasts", "landed_at")})
+WHERE dayofweek(trade_date) NOT IN (0, 6) AND trade_date NOT IN {CLOSED}
+  AND (ticker, trade_date) NOT IN (SELECT (ticker, trade_date) FROM kept)"""

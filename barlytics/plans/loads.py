@@ -90,12 +90,12 @@ def upsert_into_store(store: TableStore, name: str, source: DataFrame,
     When the store holds the table, only the months the source touches are read
     and rewritten. Otherwise ``base`` (the table's current contents, from
     wherever they live) is upserted and written whole. Before the raw price table is
-    written, the dates of ``source`` are noted as stale for a fact table built on it.
+    written, the dates of ``source`` are noted as arrivals for the tables built on it.
     """
     source = source.checkpoint(eager=True)
     dates = [r[0] for r in source.select("trade_date").distinct().collect()]
-    if name == "stock_prices" and store.exists("fact_stock_daily"):
-        store.mark_stale(["fact_stock_daily"], dates)
+    if name == "stock_prices":
+        store.note_arrivals(name, dates)
     if store.exists(name):
         months = sorted({month_key(d) for d in dates})
         if not months:
@@ -274,3 +274,9 @@ def ticker_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker, the runs of sessions missing between consecutive bars: what to backfill."""
     prices = inputs.stock_prices(spark, tables_dir)
     return calendar.ticker_gaps(latest_bars(prices), inputs.market_holidays(spark, tables_dir))
+
+
+def reconcile_vendor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar that is missing on one side or differs between the landed files and the raw price table."""
+    return ingest.reconcile(inputs.bar_landing(spark, tables_dir), latest_bars(inputs.stock_prices(spark, tables_dir)),
+                            watchlist(spark, tables_dir))

@@ -5,15 +5,17 @@ mart are recomputed from the earliest changed date (``since``) with each ticker'
 preceding bars as warm-up, so they always equal a full rebuild. Only the months
 from ``since`` on are rewritten.
 
-A table's stale dates are noted in the store before the write that makes them
-stale, and cleared after the table's own write. A run that fails in between is
-completed by the next one, however late the rows and whatever their ``run_ts``.
+Every load notes the dates that it writes in the store, and every derived table has
+a position up to which it followed these notes. The position moves after the table's
+own write, so a run that fails in between is completed by the next one, however late the
+rows and whatever their ``run_ts``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +31,20 @@ from barlytics.sources.store import TableStore, month_key, month_of
 
 log = logging.getLogger(__name__)
 
+#: The instants, in UTC, at which :func:`week_of_closes` runs by default.
+WEEK = tuple(f"2026-03-{day} 22:30:00" for day in range(16, 21))
 FACT, METRICS, MART = "fact_stock_daily", "stock_daily_metrics", "mart_stock_features"
 
 
 def build_tables(store: TableStore, prices: DataFrame) -> DataFrame:
     """Write fact, metrics and mart from scratch from a raw price table; returns the mart."""
+    arrived = {table: store.pending(table).upto for table in (FACT, METRICS, MART)}
     store.write(FACT, models.fact_stock_daily(prices))
     bars = latest_bars(prices)
     store.write(METRICS, models.stock_daily_metrics(bars))
     mart = store.write(MART, models.mart_stock_features(bars))
-    for table in (FACT, METRICS, MART):
-        store.mark_refreshed(table, store.stale_dates(table))
+    for table, upto in arrived.items():
+        store.advance(table, upto)
     return mart
 
 
@@ -51,7 +56,7 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) ->
     source (one row per key) also replaces existing keys whose values differ.
     ``since`` is the earliest date inserted or changed (``None`` when nothing
     changed); only the months holding changes are rewritten. The changed dates are
-    noted as stale for metrics and mart before the fact is written.
+    noted as arrivals for metrics and mart before the fact is written.
     """
     fact = store.read(FACT)
     src = source.select(*models.FACT_COLUMNS)
@@ -71,7 +76,7 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) ->
     if not dates:
         return store.read(FACT), None
     months, since = sorted({month_key(d) for d in dates}), dates[0]
-    store.mark_stale([METRICS, MART], dates)
+    store.note_arrivals(FACT, dates)
     current = store.read(FACT, from_month=months[0]).where(month_of("trade_date").isin(months))
     merged = upsert(current, changes) if update else current.unionByName(changes)
     return store.replace_months(FACT, merged), since
@@ -87,26 +92,47 @@ def refresh_window(prices: DataFrame, since: dt.date, recent_prices: DataFrame |
     on and its warm-up before it, one row per key (latest load). Checkpointed, so
     metrics and mart share one read.
 
-    The warm-up is looked for in the last ``lookback_days`` before ``since`` first:
-    the date filter sits below the deduplication, so only that slice of the raw
+    The date filter sits below the deduplication, so only a slice of the raw
     table is scanned (``recent_prices`` may already be pruned to it, for example
-    by month partitions). Tickers whose warm-up does not fit there (new listings,
-    long gaps, runs of NULL closes) are warmed up from their full history.
+    by month partitions), and whole histories only for tickers that need them.
     """
     start = since - dt.timedelta(days=lookback_days)
-    recent_raw = (recent_prices if recent_prices is not None else prices).where(F.col("trade_date") >= F.lit(start))
-    recent = latest_bars(recent_raw.select(*prices.columns)).select(*NARROW)
+    recent = (recent_prices if recent_prices is not None else prices).where(F.col("trade_date") >= F.lit(start))
+
+    def history(short: DataFrame) -> DataFrame:
+        return latest_bars(prices.where(F.col("trade_date") < F.lit(since)).join(short, "ticker", "left_semi"))
+
+    return warm_window(latest_bars(recent.select(*prices.columns)), since, history)
+
+
+def warm_window(recent: DataFrame, since: dt.date, history: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``recent`` bars from ``since`` on with their warm-up, checkpointed.
+
+    The warm-up is looked for in ``recent`` first. Tickers for which it does not reach back far enough (new
+    listings, long gaps, runs of NULL closes) are warmed up from their full ``history``.
+    """
+    recent = recent.select(*NARROW)
     warm, short = incremental.bounded_warmup(recent, since)
-    parts = [warm, recent.where(F.col("trade_date") >= F.lit(since))]
+    window = warm.unionByName(recent.where(F.col("trade_date") >= F.lit(since)))
     if not short.isEmpty():
-        older = prices.where(F.col("trade_date") < F.lit(since)).join(short, "ticker", "left_semi")
-        parts.append(incremental.full_warmup(latest_bars(older).select(*NARROW), since))
-    window = parts[0]
-    for part in parts[1:]:
-        window = window.unionByName(part)
+        window = window.unionByName(incremental.full_warmup(history(short).select(*NARROW), since))
     return window.checkpoint(eager=True)
 
 
+def fact_bars(fact: DataFrame, prices: DataFrame, corrected: list[dt.date]) -> DataFrame:
+    """One bar for each key of ``fact``: its own row, or where that is in doubt, the one that the raw table's bars hold.
+
+    In doubt are keys that the fact repeats, as it has no load time to choose by, and the dates of ``corrected``, whose
+    later loads an insert-only fact lacks. Only the dates of such keys are read from the raw table.
+    """
+    one = fact.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"), F.first("close").alias("close"), F.first("volume").alias("volume"))
+    doubt = (F.col("_n") > 1) | F.col("trade_date").isin(corrected)
+    keys = one.where(doubt).select(*KEY).checkpoint(eager=True)
+    dates = [row[0] for row in keys.select("trade_date").distinct().collect()]
+    settled = latest_bars(prices.where(F.col("trade_date").isin(dates)).join(keys, KEY, "left_semi"))
+    return one.where(~doubt).select(*NARROW).unionByName(settled.select(*NARROW))
+
+
 def _replace_from(store: TableStore, name: str, rows: DataFrame, since: dt.date) -> DataFrame:
     kept = store.read(name, from_month=month_key(since)).where(F.col("trade_date") < F.lit(since))
     return store.replace_months(name, kept.unionByName(rows.select(*kept.columns)))
@@ -123,41 +149,47 @@ def refresh_features(store: TableStore, bars: DataFrame, since: dt.date) -> Data
 
 
 def refresh_derived(store: TableStore, prices: DataFrame, update: bool = False, parity: bool = False) -> DataFrame:
-    """Refresh fact, then metrics and mart exactly from their earliest stale date; returns the mart.
+    """Refresh fact, then metrics and mart exactly from the earliest date that changed; returns the mart.
 
     ``prices`` is the whole raw table. By default every raw row is compared with the fact, and rows
-    whose key it lacks are inserted. With ``update`` the dates that raw loads noted as stale are brought to
-    the latest loads, corrections included, and no other date is read. The windows read the raw table's
-    bars, one row per key.
+    whose key it lacks are inserted. With ``update`` the dates that raw loads noted are brought to
+    the latest loads, corrections included, and no other date is read. Metrics and mart follow corrections either way:
+    their windows read the refreshed fact, and the raw table's bars where the fact repeats a key or lacks a correction.
 
     With ``parity`` calendar-day look-back slices run instead: 50 calendar days for metrics and 120 for the
     mart (with non-null statistics), keeping their partial-window and ``prev_close`` behaviour.
     """
+    loaded = store.pending(FACT)
     if update:
-        dates = store.stale_dates(FACT)
-        refresh_fact(store, latest_bars(prices.where(F.col("trade_date").isin(dates))), update=True)
-        store.mark_refreshed(FACT, dates)
+        refresh_fact(store, latest_bars(prices.where(F.col("trade_date").isin(loaded.dates))), update=True)
+        if loaded.dates:
+            store.advance(FACT, loaded.upto)
     else:
         refresh_fact(store, prices)
+    pending = {table: store.pending(table) for table in (METRICS, MART)}
     if parity:
         bars = models.fact_stock_daily(latest_bars(prices))  # the fact may repeat keys, the slices may not
         metrics_slice_refresh(store, bars, 50)
         mart = features_slice_refresh(store, bars, 120)
-        for table in (METRICS, MART):
-            store.mark_refreshed(table, store.stale_dates(table))
+        for table, arrived in pending.items():
+            store.advance(table, arrived.upto)
         return mart
-    stale = {table: dates for table in (METRICS, MART) if (dates := store.stale_dates(table))}
+    stale = {table: arrived for table, arrived in pending.items() if arrived.dates}
     if not stale:
-        log.info("no stale dates; metrics and mart left as they are")
+        log.info("nothing arrived; metrics and mart left as they are")
         return store.read(MART)
-    since = min(dates[0] for dates in stale.values())
-    start = since - dt.timedelta(days=WARMUP_LOOKBACK_DAYS)
-    recent = store.read("stock_prices", from_month=month_key(start)) if store.exists("stock_prices") else None
-    window = refresh_window(prices, since, recent)
+    since = min(arrived.dates[0] for arrived in stale.values())
+    start = month_key(since - dt.timedelta(days=WARMUP_LOOKBACK_DAYS))
+    corrected = [] if update else loaded.dates
+
+    def history(short: DataFrame) -> DataFrame:
+        return fact_bars(store.read(FACT).join(short, "ticker", "left_semi"), prices, corrected)
+
+    window = warm_window(fact_bars(store.read(FACT, from_month=start), prices, corrected), since, history)
     for table, refresh in ((METRICS, refresh_metrics), (MART, refresh_features)):
         if table in stale:
             refresh(store, window, since)
-            store.mark_refreshed(table, stale[table])
+            store.advance(table, stale[table].upto)
     return store.read(MART)
 
 
@@ -202,6 +234,23 @@ def backfill_and_refresh(spark: SparkSession, tables_dir: str, date: str = "2026
     return refresh_derived(store, prices, update=True)
 
 
+def refresh_since_watermark(spark: SparkSession, tables_dir: str, now: str = "2026-03-17 22:30:00", date: str = "2026-01-22",
+                            run_ts: str = "2026-03-16 15:00:00", store: TableStore | None = None) -> DataFrame:
+    """Two loads, each followed by a refresh that takes only what was loaded since the one before; returns the mart.
+
+    The first load is the daily one at ``now``, the second a backfill of ``date`` with an older ``run_ts``. What counts as new is when
+    rows were written, as noted in the store, not their ``run_ts``. A refresh that failed is made up for by the next one.
+    """
+    store = open_store(spark, store)
+    loaded = raw_prices(spark, tables_dir, store)
+    if not store.exists(MART):
+        build_tables(store, latest_bars(loaded))
+    prices, _, _ = loads.load_session(spark, tables_dir, store, loads.utc(now), base=loaded)
+    refresh_derived(store, prices, update=True)
+    prices, _ = loads.backfill_into_store(spark, tables_dir, store, loads.day(date), loads.utc(run_ts), base=prices)
+    return refresh_derived(store, prices, update=True)
+
+
 def daily_close_run(spark: SparkSession, tables_dir: str, now: str = "2026-03-17 22:30:00",
                     store: TableStore | None = None) -> DataFrame:
     """One evening: load the completed session, refresh the derived tables, check the mart
@@ -226,6 +275,26 @@ def daily_close_run(spark: SparkSession, tables_dir: str, now: str = "2026-03-17
     return screens.daily_stock_screener(store.read(MART))
 
 
+def week_of_closes(spark: SparkSession, tables_dir: str, evenings: tuple[str, ...] = WEEK, date: str = "2026-01-22",
+                   run_ts: str = "2026-03-16 15:00:00", store: TableStore | None = None) -> DataFrame:
+    """Several evenings in a row on the kept tables, with a backfill of ``date`` after the first; returns what the screener showed each.
+
+    Each evening is a :func:`daily_close_run` on the tables that the one before left. Its picks are written under its date in
+    ``evening_picks`` and stay as they were shown, whatever is loaded later. Repeating an evening replaces its picks by the same ones.
+    """
+    store = open_store(spark, store)
+    for n, now in enumerate(evenings):
+        picks = daily_close_run(spark, tables_dir, now, store)
+        evening = loads.utc(now).date()
+        picks.withColumn("evening", F.lit(evening)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "evening").parquet(store.path("evening_picks"))
+        if n == 0:
+            loads.backfill_into_store(spark, tables_dir, store, loads.day(date), loads.utc(run_ts),
+                                      base=raw_prices(spark, tables_dir, store))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in picks.schema)
+    return spark.read.schema(f"evening date, {columns}").parquet(store.path("evening_picks")).select("evening", *picks.columns)
+
+
 def _month_start(day_value: dt.date) -> dt.date:
     return day_value.replace(day=1)
 

@@ -295,3 +295,38 @@ WHERE return_50d IS NOT NULL
   AND trade_date = (SELECT max(trade_date) FROM mart WHERE return_50d IS NOT NULL)
   AND is_volume_spike = 1 AND is_breakout_candidate = 1 AND return_20d > 0.05 AND vol_20d < 0.5
 ORDER BY return_20d DESC, ticker LIMIT 20"""
+
+SCREENER_BACKTEST_SQL = MART_CTE + """,
+later AS (
+  SELECT ticker, trade_date,
+    lead(close, 5) OVER w / nullif(close, 0) - 1 AS r5, lead(close, 20) OVER w / nullif(close, 0) - 1 AS r20
+  FROM rets WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)),
+picked AS (
+  SELECT ticker, trade_date FROM mart
+  WHERE return_50d IS NOT NULL AND is_volume_spike = 1 AND is_breakout_candidate = 1 AND return_20d > 0.05 AND vol_20d < 0.5
+  QUALIFY row_number() OVER (PARTITION BY trade_date ORDER BY return_20d DESC, ticker) <= 20)
+SELECT m.trade_date, count(p.ticker) AS picks,
+  avg(r5) FILTER (p.ticker IS NOT NULL) AS pick_return_5d, avg(r20) FILTER (p.ticker IS NOT NULL) AS pick_return_20d,
+  avg(r5) AS all_return_5d, avg(r20) AS all_return_20d
+FROM mart m JOIN later USING (ticker, trade_date) LEFT JOIN picked p USING (ticker, trade_date)
+WHERE m.return_50d IS NOT NULL
+GROUP BY m.trade_date"""
+
+WATCHLIST_REPORT_SQL = BARS_CTE + """,
+wl AS (SELECT DISTINCT upper(trim(tickers)) AS ticker FROM watchlist WHERE trim(tickers) <> ''),
+closes AS (SELECT ticker, trade_date, close FROM bars WHERE close IS NOT NULL AND ticker IN (SELECT ticker FROM wl)),
+ends AS (SELECT ticker, max(trade_date) AS last_date, arg_max(close, trade_date) AS last_close FROM closes GROUP BY ticker),
+starts AS (
+  SELECT ticker, last_date, last_close, last_date - 7 AS week, CAST(last_date - INTERVAL 1 MONTH AS DATE) AS month,
+    make_date(year(last_date) - 1, 12, 31) AS ytd, CAST(last_date - INTERVAL 1 YEAR AS DATE) AS year
+  FROM ends)
+SELECT wl.ticker, s.last_date, s.last_close,
+  s.last_close / nullif(w.close, 0) - 1 AS week_return, s.last_close / nullif(m.close, 0) - 1 AS month_return,
+  s.last_close / nullif(t.close, 0) - 1 AS year_to_date_return, s.last_close / nullif(y.close, 0) - 1 AS year_return,
+  (SELECT max(close) FROM closes c WHERE c.ticker = wl.ticker AND c.trade_date > s.last_date - 364) AS high_52w,
+  (SELECT min(close) FROM closes c WHERE c.ticker = wl.ticker AND c.trade_date > s.last_date - 364) AS low_52w
+FROM wl LEFT JOIN starts s USING (ticker)
+ASOF LEFT JOIN closes w ON s.ticker = w.ticker AND s.week >= w.trade_date
+ASOF LEFT JOIN closes m ON s.ticker = m.ticker AND s.month >= m.trade_date
+ASOF LEFT JOIN closes t ON s.ticker = t.ticker AND s.ytd >= t.trade_date
+ASOF LEFT JOIN closes y ON s.ticker = y.ticker AND s.year >= y.trade_date"""

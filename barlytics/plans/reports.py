@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import models, periods, ranking, rolling, screens, streaks
+from barlytics.operators import ingest, models, periods, ranking, rolling, screens, streaks
 from barlytics.operators.bars import latest_bars
 from barlytics.sources import inputs
 
@@ -135,3 +135,14 @@ def daily_stock_screener(spark: SparkSession, tables_dir: str, as_of: str | None
     if as_of is not None:
         source = source.where(F.col("trade_date") <= F.lit(dt.date.fromisoformat(as_of)))
     return screens.daily_stock_screener(models.mart_stock_features(source), as_of)
+
+
+def screener_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, what the screener's picks returned afterwards, next to all symbols."""
+    return screens.screener_backtest(bars(spark, tables_dir))
+
+
+def watchlist_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily overview of the watchlist."""
+    symbols = ingest.read_watchlist(spark, inputs.table_path(tables_dir, "watchlist"))
+    return periods.watchlist_report(bars(spark, tables_dir), symbols)

@@ -73,6 +73,34 @@ QUALITY_REPORT = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+WEEKLY_CANDLES = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("week_start", T.DateType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")],
+    T.StructField("volume", T.LongType()),
+    T.StructField("bars", T.LongType()),
+])
+
+MONTHLY_RUNS = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("last_close", T.DoubleType()),
+    T.StructField("runs", T.LongType()),
+    T.StructField("first_direction", T.StringType()),
+    T.StructField("first_length", T.LongType()),
+    T.StructField("last_direction", T.StringType()),
+    T.StructField("last_length", T.LongType()),
+    T.StructField("last_start", T.DateType()),
+    T.StructField("longest_up", T.LongType()),
+    T.StructField("longest_down", T.LongType()),
+])
+
+PRICE_VERSIONS = T.StructType([
+    *STOCK_PRICES.fields[:7],
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+])
+
 TABLES = {
     "stock_prices": STOCK_PRICES,
     "bar_landing": BAR_LANDING,
@@ -82,4 +110,7 @@ TABLES = {
     "fact_stock_daily": FACT,
     "stock_daily_metrics": DAILY_METRICS,
     "mart_stock_features": MART_FEATURES,
+    "weekly_candles": WEEKLY_CANDLES,
+    "monthly_runs": MONTHLY_RUNS,
+    "price_versions": PRICE_VERSIONS,
 }

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,19 @@ from barlytics.session import checkpoint_root
 from barlytics.sources import schemas
 
 MONTH = "trade_month"
-#: Which dates of which table wait for a refresh: a row when a date is noted, and one when it is refreshed.
-STALE = "stale_dates"
-STALE_SCHEMA = "table string, trade_date date, noted_at long, refreshed boolean"
+#: Which dates of which table were written, with the time of the note: one row for each date and load.
+ARRIVALS = "arrivals"
+ARRIVALS_SCHEMA = "source string, trade_date date, arrived_at long"
+#: How far each derived table has followed the arrivals.
+POSITIONS = "positions"
+POSITIONS_SCHEMA = "table string, position long"
+
+
+@dataclass(frozen=True)
+class Pending:
+    """Dates that arrived after a table's position, in order, and the position that covers them."""
+    dates: list[dt.date]
+    upto: int
 
 
 def month_of(date: Column | str) -> Column:
@@ -81,48 +92,60 @@ class TableStore:
             df = df.where(F.col(MONTH).isin(sorted({month_key(d) for d in dates})) & F.col("trade_date").isin(dates))
         return df.drop(MONTH)
 
-    def mark_stale(self, tables: list[str], dates: list[dt.date]) -> None:
-        """Note that ``tables`` must be refreshed for ``dates``. Call it before the write that makes them stale."""
-        rows = [(table, day, time.time_ns(), False) for table in tables for day in dates]
-        if rows:
-            self._log(rows)
+    def note_arrivals(self, source: str, dates: list[dt.date]) -> None:
+        """Note that table ``source`` changes for ``dates``. Call it before the write that changes them: a note too many costs a refresh,
+        a missing one would leave derived tables behind."""
+        now = time.time_ns()
+        self._log(ARRIVALS, [(source, day, now) for day in dates], ARRIVALS_SCHEMA)
+
+    def pending(self, table: str) -> Pending:
+        """What arrived in other tables since ``table`` was last brought up to date."""
+        arrivals = self._read_log(ARRIVALS, ARRIVALS_SCHEMA)
+        position = self._read_log(POSITIONS, POSITIONS_SCHEMA).where(F.col("table") == table).agg(F.max("position")).first()[0] or 0
+        new = arrivals.where((F.col("arrived_at") > position) & (F.col("source") != table)).groupBy("trade_date").agg(F.max("arrived_at").alias("at")).collect()
+        return Pending(sorted(row["trade_date"] for row in new), max([position, *(row["at"] for row in new)]))
 
     def stale_dates(self, table: str) -> list[dt.date]:
-        """Dates noted for ``table`` since it was last refreshed for them, in order."""
-        if not self.exists(STALE):
-            return []
-        log = self.spark.read.schema(STALE_SCHEMA).parquet(self.path(STALE)).where(F.col("table") == table)
-        latest = log.groupBy("trade_date").agg(F.max_by("refreshed", "noted_at").alias("refreshed"))
-        return sorted(r["trade_date"] for r in latest.where("NOT refreshed").collect())
-
-    def mark_refreshed(self, table: str, dates: list[dt.date]) -> None:
-        """Clear the notes of ``table`` for ``dates``. Call it after the table's own write."""
-        if dates:
-            self._log([(table, day, time.time_ns(), True) for day in dates])
-
-    def _log(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, STALE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(STALE))
-        self._written(STALE)
+        """Dates whose bars changed since ``table`` was last brought up to date, in order."""
+        return self.pending(table).dates
+
+    def advance(self, table: str, upto: int) -> None:
+        """Note that ``table`` follows all arrivals up to a position. Call it after the table's own write.
+
+        What arrived since the position was read stays pending.
+        """
+        self._log(POSITIONS, [(table, upto)], POSITIONS_SCHEMA)
+
+    def _read_log(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name)) if self.exists(name) else self.spark.createDataFrame([], schema)
+
+    def _log(self, name: str, rows: list[tuple], schema: str) -> None:
+        if rows:
+            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self.path(name))
+            self._written(name)
 
     @staticmethod
-    def _layout(df: DataFrame) -> DataFrame:
+    def _layout(df: DataFrame, day: str) -> DataFrame:
         # A month lands in few files. Adaptive execution splits heavy months by their shuffled size, so df runs
         # once, where a range partitioning would run it first for a sample. Files are sorted by ticker, so
         # row-group statistics can skip tickers on read.
-        with_month = df.withColumn(MONTH, month_of("trade_date"))
-        return with_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker", "trade_date")
+        with_month = df.withColumn(MONTH, month_of(day))
+        return with_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker", day)
+
+    def write(self, name: str, df: DataFrame, day: str = "trade_date") -> DataFrame:
+        """Replace the whole table with ``df`` (which must not read this table) and read it back.
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the whole table with ``df`` (which must not read this table) and read it back."""
+        ``day`` names the date column whose months partition the table.
+        """
         (
-            self._layout(df).write.mode("overwrite")
+            self._layout(df, day).write.mode("overwrite")
             .option("partitionOverwriteMode", "static")  # months that df lacks go, whatever the session's default
             .partitionBy(MONTH).parquet(self.path(name))
         )
         self._written(name)
         return self.read(name)
 
-    def replace_months(self, name: str, df: DataFrame) -> DataFrame:
+    def replace_months(self, name: str, df: DataFrame, day: str = "trade_date") -> DataFrame:
         """Rewrite only the months present in ``df``; ``df`` must hold their complete new contents.
 
         Months absent from ``df`` are left as they are. ``df`` may read this very
@@ -130,7 +153,7 @@ class TableStore:
         month folders only after every task has finished reading.
         """
         (
-            self._layout(df).write.mode("overwrite")
+            self._layout(df, day).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH).parquet(self.path(name))
         )

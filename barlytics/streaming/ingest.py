@@ -1,7 +1,7 @@
 """Upsert landed vendor files into the raw price table as they arrive.
 
 A file-source stream over the landing folder with a declared schema; each
-micro-batch quarantines unusable rows and upserts the usable ones into the raw
+micro-batch sets unusable rows aside and upserts the usable ones into the raw
 table. Run with ``availableNow`` it processes every file that arrived since the
 last run and stops; the checkpoint makes a restart skip processed files.
 
@@ -16,6 +16,8 @@ watermark is used: late backfill files must still land.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,56 +38,77 @@ STATE_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
     *[T.StructField(f, T.DoubleType()) for f in BAR_FIELDS],
 ])
+QUARANTINE_SCHEMA = T.StructType([*schemas.BAR_LANDING.fields, T.StructField("reason", T.StringType())])
 
 
-def quarantine_reason(symbols_known: F.Column) -> F.Column:
-    """Why a landed row cannot be loaded, or NULL when it can."""
-    return (
-        F.when(F.col("ticker").isNull(), "null symbol")
-        .when(~symbols_known, "unknown symbol")
-        .when(F.col("trade_date").isNull(), "null date")
-        .when(ingest.all_missing(), "all fields missing")
+def set_aside(store: TableStore, flagged: DataFrame, batch_id: int) -> None:
+    """Write the rows that have a ``reason``, as they landed. A repeated batch replaces its own rows."""
+    bad = flagged.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames(), F.lit(batch_id).alias("batch_id"))
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+        store.path(QUARANTINE)
     )
 
 
 def merge_batch(store: TableStore, batch: DataFrame, symbols: DataFrame, batch_id: int) -> None:
-    """Quarantine a micro-batch's unusable rows and upsert its winners into the raw table."""
-    known = symbols.select("ticker", F.lit(True).alias("_known"))
-    rows = batch.withColumn("ticker", ingest.normalize_symbol("ticker")).join(known, "ticker", "left")
-    flagged = rows.withColumn("reason", quarantine_reason(F.coalesce("_known", F.lit(False)))).drop("_known")
-    flagged = flagged.checkpoint(eager=True)
-    bad = flagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-        store.path(QUARANTINE)
-    )
-    usable = flagged.where(F.col("reason").isNull()).select(*STATE_SCHEMA.fieldNames())
+    """Set a micro-batch's unusable rows aside and upsert its winners into the raw table."""
+    flagged = ingest.landed_faults(batch, symbols).checkpoint(eager=True)
+    set_aside(store, flagged, batch_id)
+    usable = flagged.where(F.col("reason").isNull()).withColumn("ticker", F.col("symbol")).select(*STATE_SCHEMA.fieldNames())
     if usable.isEmpty():
         return
     winners = ingest.last_landed(usable)
     if store.exists(STATE):
-        held = store.read(STATE, schema=STATE_SCHEMA).join(winners.select(*KEY), KEY, "left_semi")
+        dates = [row[0] for row in winners.select("trade_date").distinct().collect()]
+        held = store.read(STATE, schema=STATE_SCHEMA, dates=dates).join(winners.select(*KEY), KEY, "left_semi")
         winners = ingest.last_landed(winners.unionByName(held))
     winners = winners.checkpoint(eager=True)
     upsert_into_store(store, STATE, winners, base=store.spark.createDataFrame([], STATE_SCHEMA))
     upsert_into_store(store, "stock_prices", ingest.to_price_rows(winners, F.col("landed_at")))
 
 
-def stream_ingest(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint_dir: str,
-                  symbols: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert every landing file that arrived since the last run into ``stock_prices``, then stop.
-
-    ``store`` must already hold ``stock_prices``. Returns the raw table after the run.
-    """
+def read_new_files(spark: SparkSession, landing_dir: str, checkpoint_dir: str, each: Callable[[DataFrame, int], None],
+                   max_files_per_trigger: int | None = None) -> None:
+    """Call ``each`` with the rows of every landing file that arrived since the last run, batch by batch, then stop."""
     reader = spark.readStream.schema(schemas.BAR_LANDING)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    landed = reader.parquet(landing_dir)
     query = (
-        landed.writeStream
-        .foreachBatch(lambda batch, batch_id: merge_batch(store, batch, symbols, batch_id))
+        reader.parquet(landing_dir).writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def stream_ingest(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint_dir: str,
+                  symbols: DataFrame, max_files_per_trigger: int | None = None,
+                  then: Callable[[TableStore], object] | None = None) -> DataFrame:
+    """Upsert every landing file that arrived since the last run into ``stock_prices``, then stop.
+
+    ``store`` must already hold ``stock_prices``. ``then`` is called after each batch, to bring derived tables up
+    to date; if it fails, the batch is repeated by the next run. Returns the raw table after the run.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(store, batch, symbols, batch_id)
+        if then:
+            then(store)
+
+    read_new_files(spark, landing_dir, checkpoint_dir, each, max_files_per_trigger)
     return store.read("stock_prices")
+
+
+def stream_quarantine(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint_dir: str,
+                      symbols: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Set aside the unusable rows of every landing file that arrived since the last run; returns all rows set aside so far.
+
+    Rows keep their landed values and get a ``reason``. Every landed row is either here or usable for :func:`stream_ingest`,
+    which sets the same rows aside itself.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        set_aside(store, ingest.landed_faults(batch, symbols), batch_id)
+
+    read_new_files(spark, landing_dir, checkpoint_dir, each, max_files_per_trigger)
+    if not store.exists(QUARANTINE):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(store.path(QUARANTINE)).select(*QUARANTINE_SCHEMA.fieldNames())

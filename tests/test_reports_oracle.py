@@ -39,6 +39,8 @@ CASES = [
     (reports.trend_signals_latest, report_sql.TREND_SIGNALS_LATEST_SQL),
     (reports.trend_signals_on, report_sql.TREND_SIGNALS_ON_SQL),
     (reports.daily_stock_screener, report_sql.DAILY_STOCK_SCREENER_SQL),
+    (reports.screener_backtest, report_sql.SCREENER_BACKTEST_SQL),
+    (reports.watchlist_report, report_sql.WATCHLIST_REPORT_SQL),
 ]
 
 
