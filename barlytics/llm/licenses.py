@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.license_texts import LICENSE_DIGESTS, LICENSE_TEXTS
@@ -23,11 +23,32 @@ EQUIVALENTS = {
     "v2": "version 2", "v3": "version 3", "http": "https",
 }
 COPYRIGHT_MARKS = ("copyright", "©", "(c)")
-COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(copyright|©|\(c\))[^\n]*(\d{4}|©|\(c\))[^\n]*$"
-RESERVED_LINE = r"(?:\n[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$)?"
-#: Copyright lines without a year, at the start of a paragraph: further down, a line of prose may begin with the word.
-UNDATED_LINE = r"[^\p{L}\p{N}\n©]*(?:copyright\b|©)[^\n]*"
-UNDATED_LINES = rf"(?m)^(?<![\p{{L}}\p{{N}}][^\p{{L}}\p{{N}}\n]{{0,99}}\n){UNDATED_LINE}(?:\n{UNDATED_LINE})*{RESERVED_LINE}"
+#: What a lower-case line is, by the first pattern that it fits: a dated copyright line, an undated one, "all rights reserved", or
+#: blank. Each pattern starts at the line's first character and never goes back over it.
+LINE_KINDS = {
+    "c": r"^[\s*#/;-]*+(?:copyright|©|\(c\)).*(?:\d{4}|©|\(c\))",
+    "u": r"^[^\p{L}\p{N}©]*+(?:copyright\b|©)",
+    "r": r"^[^\p{L}\p{N}]*+all rights reserved[^\p{L}\p{N}]*+$",
+    "b": r"^[^\p{L}\p{N}]*+$",
+}
+
+
+def copyright_flags(lines: Column) -> Column:
+    """One letter for each line: ``c`` for a dated copyright line, ``-`` for another line of a copyright header, ``.`` for the rest.
+
+    Headers are undated copyright lines at the start of a paragraph or under a dated one (further down, a line of prose may begin with the
+    word), and "all rights reserved" right under a copyright line.
+    """
+    kind = lambda line: F.coalesce(*[F.when(F.regexp_like(line, F.lit(pattern)), name) for name, pattern in LINE_KINDS.items()], F.lit("o"))
+    # Runs of lines that go or stay together, each beside the one before it. Linear in the number of lines.
+    runs = F.regexp_extract_all(F.array_join(F.transform(lines, kind), ""), F.lit("cr?|u+r?|[^cu]"), F.lit(0))
+
+    def flags(run: Column, before: Column) -> Column:
+        header = run.startswith("u") & F.substring(before, 1, 1).isin("b", "c")
+        return F.when(run.startswith("c"), F.rpad(F.lit("c"), F.length(run), "-")).otherwise(
+            F.repeat(F.when(header, "-").otherwise("."), F.length(run)))
+
+    return F.split(F.array_join(F.zip_with(runs, F.concat(F.array(F.lit("b")), runs), flags), ""), "")
 
 
 def digests(texts: DataFrame, key: str) -> DataFrame:
@@ -40,11 +61,12 @@ def digests(texts: DataFrame, key: str) -> DataFrame:
     # Plain substring searches tell which texts need the costly patterns at all.
     any_of = lambda text, words: reduce(or_, [F.contains(text, F.lit(word)) for word in words])
     low = F.col("low")
-    plain = F.regexp_replace(
-        F.when(any_of(low, COPYRIGHT_MARKS), F.regexp_replace(low, COPYRIGHT_LINE, " ")).otherwise(low), r"[^\p{L}\p{N}\n]+", " ")
-    lines = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
-    body = F.regexp_replace(F.regexp_replace(low, COPYRIGHT_LINE + RESERVED_LINE, " "), UNDATED_LINES, " ")
-    body = F.when(any_of(low, COPYRIGHT_MARKS), F.trim(F.regexp_replace(body, r"[^\p{L}\p{N}]+", " ")))
+    flags = F.when(any_of(low, COPYRIGHT_MARKS), copyright_flags(F.split(low, "\n")))
+    plain = F.split(F.regexp_replace(low, r"[^\p{L}\p{N}\n]+", " "), "\n")
+    without = lambda kinds: F.array_compact(F.zip_with("plain", "flags", lambda line, flag: F.when(~flag.isin(*kinds), line)))
+    words = lambda lines: F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
+    lines = words(F.when(F.col("flags").isNull(), F.col("plain")).otherwise(without("c")))
+    body = F.when(F.col("flags").isNotNull(), F.array_join(words(without("c-")), " "))
     part = lambda whole, text: F.struct(F.lit(whole).alias("whole"), text.alias("part"))
     parts = F.concat(F.array(part(True, F.col("all"))), F.transform("lines", lambda line: part(False, line)))
     spelled = F.col("part")
@@ -52,7 +74,8 @@ def digests(texts: DataFrame, key: str) -> DataFrame:
         spelled = F.regexp_replace(spelled, rf"\b{found}\b", kept)
     return (
         texts.where("text IS NOT NULL").select(key, F.lower("text").alias("low"))
-        .select(key, lines.alias("lines"), body.alias("body")).withColumn("joined", F.array_join("lines", " "))
+        .select(key, plain.alias("plain"), flags.alias("flags")).select(key, lines.alias("lines"), body.alias("body"))
+        .withColumn("joined", F.array_join("lines", " "))
         .withColumn("all", F.when(F.col("body") != "", F.col("body")).otherwise(F.col("joined")))
         .withColumn("respell", any_of(F.concat(F.lit(" "), "joined", F.lit(" ")), [f" {word} " for word in EQUIVALENTS]))
         .select(key, "respell", F.explode(parts).alias("p")).select(key, "respell", "p.*")

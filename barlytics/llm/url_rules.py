@@ -71,25 +71,28 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(named, lambda t: t.isNotNull() & ~t.endswith("="))))
 
 
-def group_tokens(labelled: DataFrame, min_support: float) -> dict[str, str]:
-    """The item of each token that is frequent enough in ``labelled`` to be in a rule.
+def group_tokens(labelled: DataFrame, min_support: float) -> tuple[dict[str, str], dict[str, tuple[str, int]]]:
+    """The item of each token that is frequent enough in ``labelled`` to be in a rule, and the items that go with one verdict only.
 
     Tokens that stand in exactly the same rows share an item, as any of them makes the same rules as all of them.
     So parts that always go together, such as the parameters of one link, don't multiply the combinations. There
-    are at most as many frequent tokens as a row has on average, divided by ``min_support``.
+    are at most as many frequent tokens as a row has on average, divided by ``min_support``. The second part has the
+    verdict and the number of rows of each item that always has the same verdict.
     """
     rows = F.sum(F.xxhash64("tokens").cast("decimal(20,0)"))  # equal for equal sets of rows
-    counted = labelled.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count("*").alias("met"), rows.alias("rows")).where(F.col("met") >= min_support * labelled.count())
-    same = counted.groupBy("met", "rows").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
-    return {token: group["tokens"][0] for group in same.collect() for token in group["tokens"]}
+    counted = labelled.select("tokens", "verdict", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("met"), rows.alias("rows"), F.min("verdict").alias("low"), F.max("verdict").alias("high"),
+    ).where(F.col("met") >= min_support * labelled.count())
+    same = counted.groupBy("met", "rows", "low", "high").agg(F.array_sort(F.collect_list("token")).alias("tokens")).collect()
+    items = {token: group["tokens"][0] for group in same for token in group["tokens"]}
+    return items, {group["tokens"][0]: (group["low"], group["met"]) for group in same if group["low"] == group["high"]}
 
 
 def token_items(tokens: Column, groups: dict[str, str]) -> Column:
-    """The sorted items of the tokens that have one, each as often as there are tokens for it."""
+    """The sorted distinct items of the tokens that have one."""
     texts = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
     item = F.map_from_arrays(texts(groups), texts(groups.values()))
-    return F.array_sort(F.filter(F.transform(tokens, lambda token: F.try_element_at(item, token)), lambda i: i.isNotNull()))
+    return F.array_sort(F.array_distinct(F.array_compact(F.transform(tokens, lambda token: F.try_element_at(item, token)))))
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9) -> DataFrame:
@@ -107,16 +110,14 @@ def match_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct ``items`` of ``baskets`` that a rule fits, the ``mined`` verdict and its ``confidence``.
 
     The rules are indexed by item. A rule fits when all of its items are met; the most confident one wins, then the
-    one with more of the URL's tokens, more support, and blocking before allowing.
+    one with fewer items, more support, and blocking before allowing. So a longer rule matters only if it is more confident than its parts.
     """
     index = rules.select("rule_id", "verdict", "confidence", "support", F.size("tokens").alias("size"),
                          F.explode("tokens").alias("item"))
-    best = F.max(F.struct("confidence", "length", "support", "verdict"))
+    best = F.max(F.struct("confidence", -F.col("size"), "support", "verdict"))
     return (
-        baskets.select("items").distinct().select("items", F.explode("items").alias("item"))
-        .groupBy("items", "item").agg(F.count("*").alias("n")).join(index, "item")
-        .groupBy("items", "rule_id", "verdict", "confidence", "support", "size")
-        .agg(F.count("*").alias("met"), F.sum("n").alias("length"))
+        baskets.select("items").distinct().select("items", F.explode("items").alias("item")).join(index, "item")
+        .groupBy("items", "rule_id", "verdict", "confidence", "support", "size").agg(F.count("*").alias("met"))
         .where("met = size").groupBy("items").agg(best.alias("best"))
         .select("items", F.col("best.verdict").alias("mined"), F.col("best.confidence").alias("confidence"))
     )
@@ -137,9 +138,20 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, min_support
         .select("page_id", "host", "path", "fixed.rule", F.col("fixed.verdict").alias("verdict"),
                 url_tokens(F.coalesce("url", F.lit("")), F.col("host"), F.col("path")).alias("tokens"))
     )
-    groups = group_tokens(judged.where("verdict IS NOT NULL"), min_support)
+    labelled = judged.where("verdict IS NOT NULL")
+    groups, settled = group_tokens(labelled, min_support)
     judged = judged.withColumn("items", token_items(F.col("tokens"), groups)).drop("tokens")
-    rules = mine_rules(judged.select(F.array_distinct("items").alias("tokens"), "verdict"), min_support, min_confidence)
+    # An item that always has one verdict is a rule with confidence 1 by itself, and no combination beats it. So such items stay out of
+    # the mining, and so do all that no other URL has: each of them would double the number of combinations.
+    certain = judged.sparkSession.createDataFrame(
+        [(item, verdict, met) for item, (verdict, met) in settled.items()], "item string, verdict string, met long")
+    array = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
+    undecided = judged.where(F.col("verdict").isNull() & ~F.arrays_overlap("items", array(settled)))
+    needed = [row[0] for row in undecided.select(F.explode("items")).distinct().collect()]
+    open_items = F.array_intersect("items", array(needed))
+    rules = mine_rules(judged.select(open_items.alias("tokens"), "verdict"), min_support, min_confidence).unionByName(
+        certain.select(F.xxhash64("item").alias("rule_id"), F.array("item").alias("tokens"), "verdict", F.lit(1.0).alias("confidence"),
+                       (F.col("met") / F.lit(max(labelled.count(), 1))).alias("support")))
     mined = match_rules(judged.where("verdict IS NULL"), rules)
     return judged.join(mined, "items", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict"),

@@ -2,7 +2,9 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -101,3 +103,44 @@ def test_mined_rules_hold_their_limits(spark):
     rules = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.3, 0.85)
     found = {(tuple(r["tokens"]), r["verdict"]): round(r["confidence"], 2) for r in rules.collect()}
     assert found == {(("b",), "block"): 0.9, (("a", "b"), "block"): 0.9}
+
+
+def best_verdict(asked, labelled, support=0.05, confidence=0.7):
+    """The verdict of the best rule among all combinations of tokens, found by trying them."""
+    found = []
+    for size in range(1, len(asked) + 1):
+        for tokens in combinations(sorted(asked), size):
+            verdicts = [verdict for other, verdict in labelled if other.issuperset(tokens)]
+            for verdict in set(verdicts):
+                n = verdicts.count(verdict)
+                if n >= support * len(labelled) and n >= confidence * len(verdicts):
+                    found.append((n / len(verdicts), -size, n, verdict))
+    return max(found)[3] if found else "allow"
+
+
+def test_mined_rules_equal_trying_all_combinations(spark):
+    rng = random.Random(8)
+    # The parameters a and b stand together mostly in blocked URLs, and alone in both kinds.
+    allowed, blocked = ["ac", "bd", "ce", "df", "acf", "be", "ab"], ["ab", "abc", "abd", "de", "a", "bf"]
+    query = lambda names: "&".join(f"{name}=1" for name in names)
+    urls = [f"http://s.org/?{query(rng.choice(allowed))}" for _ in range(100)] + [f"http://s.com/de/?{query(rng.choice(blocked))}" for _ in range(90)]
+    urls += [f"http://s.net/?{query(rng.sample('abcdef', rng.randrange(1, 5)))}" for _ in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    host, path = url_rules.split_url(pages["url"])
+    tokens = {r[0]: frozenset(r[1]) for r in pages.select("page_id", url_rules.url_tokens(pages["url"], host, path)).collect()}
+    rows = url_rules.judge_urls(pages, min_support=0.05, min_confidence=0.7).collect()
+    labelled = [(tokens[r["page_id"]], r["verdict"]) for r in rows if r["rule"]]
+    judged = [r for r in rows if not r["rule"]]
+    assert len(judged) == 40 and len({r["verdict"] for r in judged}) == 2
+    # Tokens in equal rows count as one item, so only sizes of rules may differ from trying single tokens, not verdicts.
+    assert [r["verdict"] for r in judged] == [best_verdict(tokens[r["page_id"]], labelled) for r in judged]
+
+
+def test_many_optional_parameters(spark):
+    query = lambda without: "&".join(f"p{i}=1" for i in range(40) if i != without)
+    urls = [f"http://shop.org/list?{query(n % 40)}" for n in range(400)] + [f"http://shop.com/de/?q={n}" for n in range(100)] + ["http://x.net/?p3=1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    started = time.monotonic()
+    rows = {r["page_id"]: r for r in url_rules.judge_urls(pages).collect()}
+    assert time.monotonic() - started < 60
+    assert (rows[500]["verdict"], rows[500]["confidence"]) == ("allow", 1.0)

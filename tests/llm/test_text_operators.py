@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -206,3 +207,14 @@ def test_empty_tables(spark):
     for operator in (substrings.remove_repeated_windows, simhash.near_duplicates, mixing.mix_sources,
                      divergence.quality_rules, licenses.scan_licenses):
         assert operator(none).count() == 0
+
+
+def test_licenses_under_very_long_headers(spark):
+    from barlytics.llm.license_texts import MIT
+    # Headers made up for the test, far longer than any real one.
+    texts = ["\n" + "Copyright Jane Doe\n" * 100_000 + MIT, "copyright" + "\n" * 100_000 + MIT, "# " * 100_000 + "(c) 2020\n" + MIT,
+             "Copyright 2020 A\nCopyright B\nAll rights reserved.\n\n" + MIT, "Some prose.\nCopyright is a right.\n" + MIT]
+    started = time.monotonic()
+    rows = {r["doc_id"]: r["text_license"] for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(5)] == ["MIT", "MIT", "MIT", "MIT", None]
+    assert time.monotonic() - started < 60
