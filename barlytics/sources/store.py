@@ -114,7 +114,8 @@ class TableStore:
 
         What arrived since the position was read stays pending.
         """
-        self._log(POSITIONS, [(table, upto)], POSITIONS_SCHEMA)
+        if upto:
+            self._log(POSITIONS, [(table, upto)], POSITIONS_SCHEMA)
 
     def _read_log(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)) if self.exists(name) else self.spark.createDataFrame([], schema)

@@ -29,11 +29,9 @@ def bar(close, run_ts, volume=100, day=DAY, ticker="AAA", **prices):
 
 def loaded_in_turn(con: duckdb.DuckDBPyConnection, *loads: str) -> duckdb.DuckDBPyConnection:
     """The connection with ``stock_prices`` replaced by what each load makes of it, one after the other."""
-    for sql in loads:
-        rows = con.execute(sql).arrow()
-        con.execute("DROP VIEW IF EXISTS stock_prices") if sql is loads[0] else con.execute("DROP TABLE stock_prices")
-        con.register("rows_now", rows)
-        con.execute("CREATE TABLE stock_prices AS SELECT * FROM rows_now")
+    for n, sql in enumerate(loads):
+        con.execute(f"CREATE TABLE load_{n} AS {sql}")
+        con.execute(f"CREATE OR REPLACE VIEW stock_prices AS SELECT * FROM load_{n}")
     return con
 
 
