@@ -25,7 +25,11 @@ EDIT_SHARE = 0.04
 #: Characters of benchmark text in one block, which bounds what executors receive at once.
 BLOCK_CHARS = 2_000_000
 #: Characters of a document whose q-grams are looked up at once.
-PIECE_CHARS = 1 << 18
+PIECE_CHARS = 1 << 16
+#: Pairs of equal q-grams that are counted at once.
+PAIRS = 1 << 21
+#: More bands than any text has.
+BANDS = 1 << 40
 FILTER_BITS = 22
 
 MATCHES = "doc_id long, item_id long, start long, edits int, shared_grams int"
@@ -54,42 +58,57 @@ class Block:
 
 def build_block(passages: list[tuple[int, str]]) -> Block:
     texts = [text for _, text in passages]
-    sizes = np.array([len(t) for t in texts])
+    sizes = np.array([len(t) for t in texts], np.int64)
     edits = np.minimum((sizes * EDIT_SHARE).astype(int), sizes // Q - 1)
     hashes = [rolling_hashes(codes(t), Q) for t in texts]
-    grams, items = np.concatenate(hashes), np.repeat(np.arange(len(texts)), [h.size for h in hashes])
-    places = np.concatenate([np.arange(h.size) for h in hashes])
+    grams = np.concatenate([np.empty(0, np.uint64), *hashes])
+    items = np.repeat(np.arange(len(texts)), np.array([h.size for h in hashes], np.int64))
+    places = np.concatenate([np.empty(0, np.int64), *[np.arange(h.size) for h in hashes]])
     order = np.argsort(grams, kind="stable")
     return Block([i for i, _ in passages], texts, edits, sizes + 1 - Q * (edits + 1), grams[order], items[order], places[order])
 
 
-def shared_grams(text: np.ndarray, block: Block, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Passage and diagonal of every q-gram that the text shares with the block."""
-    items, diagonals = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+def shared_grams(text: np.ndarray, block: Block, seen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Passage and diagonal of every q-gram that the text shares with the block, in portions in order of their place in
+    the text; with each comes a place that all later ones have reached."""
     for at in range(0, text.size - Q + 1, PIECE_CHARS):
         grams = rolling_hashes(text[at:at + PIECE_CHARS + Q - 1], Q)
         likely = np.flatnonzero(seen[grams >> np.uint64(64 - FILTER_BITS)])
         first = np.searchsorted(block.grams, grams[likely])
         number = np.searchsorted(block.grams, grams[likely], "right") - first
-        which = np.repeat(first - np.cumsum(number) + number, number) + np.arange(number.sum())
-        items.append(block.items[which])
-        diagonals.append(np.repeat(likely + at, number) - block.places[which])
-    return np.concatenate(items), np.concatenate(diagonals)
+        likely, first, number = (x[number > 0] for x in (likely, first, number))
+        cuts = np.flatnonzero(np.diff(np.cumsum(number) // PAIRS)) + 1
+        for places, begin, n in zip(*(np.split(x, cuts) for x in (likely + at, first, number))):
+            if places.size:
+                which = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield block.items[which], np.repeat(places, n) - block.places[which], int(places[-1])
 
 
-def candidate_bands(items: np.ndarray, diagonals: np.ndarray, block: Block) -> Iterator[tuple[int, int, int]]:
+def candidate_bands(shared: Iterator[tuple[np.ndarray, np.ndarray, int]], block: Block) -> Iterator[tuple[int, int, int]]:
     """Passage, first diagonal and count of each band with enough shared q-grams.
 
-    A band is ``2 (k + 1)`` diagonals wide and starts every ``k + 1``, so any ``k + 1`` neighbours lie in one together.
+    A band is ``2 (k + 1)`` diagonals wide and starts every ``k + 1``, so any ``k + 1`` neighbours lie in one together. A band is settled once
+    the text has passed it by the passage's length, so only the counts of a stretch of text are held, however often a phrase comes back.
     """
-    if not items.size:
-        return
-    step = block.edits[items] + 1
-    band = np.floor_divide(diagonals, step)
-    pairs, counts = np.unique(np.stack([np.tile(items, 2), np.concatenate([band, band - 1])]), axis=1, return_counts=True)
-    enough = counts >= block.needed[pairs[0]]
-    for item, at, count in zip(*pairs[:, enough].tolist(), counts[enough].tolist()):
-        yield item, at * int(block.edits[item] + 1), count
+    sizes = np.array([len(text) for text in block.texts], np.int64)
+    held = counts = np.empty(0, np.int64)  # passage and band as one number
+
+    def settled(done: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        items, bands = held[done] // BANDS, held[done] % BANDS - BANDS // 2
+        enough = counts[done] >= block.needed[items]
+        for item, band, count in zip(items[enough].tolist(), bands[enough].tolist(), counts[done][enough].tolist()):
+            yield item, band * int(block.edits[item] + 1), count
+
+    for items, diagonals, reached in shared:
+        found = items * BANDS + np.floor_divide(diagonals, block.edits[items] + 1) + BANDS // 2
+        found, n = np.unique(np.concatenate([found, found - 1]), return_counts=True)
+        held, where = np.unique(np.concatenate([held, found]), return_inverse=True)
+        counts = np.bincount(where, np.concatenate([counts, n])).astype(np.int64)
+        items, bands = held // BANDS, held % BANDS - BANDS // 2
+        done = (bands + 2) * (block.edits[items] + 1) + sizes[items] < reached
+        yield from settled(done)
+        held, counts = held[~done], counts[~done]
+    yield from settled(np.ones(counts.size, bool))
 
 
 def banded_edits(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
@@ -110,11 +129,22 @@ def banded_edits(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[int,
     return int(row[end]), end + passage.size
 
 
+def find_short(text: str, short: dict[str, list[int]]) -> list[tuple[int, int, int, int]]:
+    """Item id and first start of each passage of ``short`` that stands in a normal-form text as whole words, with no edits."""
+    sizes, found = sorted(set(map(len, short))), {}
+    for start in (0, *(m.end() for m in re.finditer(" ", text))) if short else ():
+        for size in sizes:
+            if text[start + size:start + size + 1] in ("", " ") and (ids := short.get(text[start:start + size])):
+                for item in ids:
+                    found.setdefault(item, start)
+    return [(item, start, 0, 0) for item, start in found.items()]
+
+
 def find_passages(text: str, block: Block, seen: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Item id, start, edits and shared q-grams of the best match of each passage in a normal-form text."""
     chars = codes(text)
     best: dict[int, tuple[int, int, int]] = {}
-    for item, diagonal, count in candidate_bands(*shared_grams(chars, block, seen), block):
+    for item, diagonal, count in candidate_bands(shared_grams(chars, block, seen), block):
         most, size = int(block.edits[item]), len(block.texts[item])
         if best.get(item, (most + 1,))[0] == 0:
             continue
@@ -127,36 +157,40 @@ def find_passages(text: str, block: Block, seen: np.ndarray) -> list[tuple[int,
     return [(block.ids[item], start, edits, count) for item, (edits, start, count) in best.items()]
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, short_items: bool = False) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where the document contains the benchmark text.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``. Case, punctuation and white space don't count; 4 in
     100 characters may differ. Returns one row for each document row and item, with ``start`` (character of the
     document's normal form), ``edits`` and ``shared_grams``. Null and empty texts match nothing, nor do items shorter
-    than 16 characters, which clean text contains by chance. An item listed twice is reported twice. Every document
+    than 16 characters, which clean text contains by chance; with ``short_items`` they match where they stand as whole words without edits. An item listed twice is reported twice. Every document
     is compared whole.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], MATCHES)
-    for passages in _blocks(benchmark):
+    for passages in _blocks(benchmark, 1 if short_items else Q):
         sent = spark.sparkContext.broadcast(passages)
 
         def scan(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            block, seen = build_block(sent.value), np.zeros(1 << FILTER_BITS, bool)
+            block, seen = build_block([(i, t) for i, t in sent.value if len(t) >= Q]), np.zeros(1 << FILTER_BITS, bool)
             seen[block.grams >> np.uint64(64 - FILTER_BITS)] = True
+            short: dict[str, list[int]] = {}
+            for item_id, text in sent.value:
+                if len(text) < Q:
+                    short.setdefault(text, []).append(item_id)
             for batch in batches:
-                rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                        for match in find_passages(normal_form(text), block, seen)]
+                rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], map(normal_form, batch["text"]))
+                        for match in (*find_passages(text, block, seen), *find_short(text, short))]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "edits", "shared_grams"])
 
         found = found.unionByName(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, MATCHES))
     return found
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, least: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
-        if len(text := normal_form(text)) < Q:
+        if len(text := normal_form(text)) < least:
             continue
         if block and size + len(text) > BLOCK_CHARS:
             yield block
