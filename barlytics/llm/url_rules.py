@@ -143,8 +143,8 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, min_support
     judged = judged.withColumn("items", token_items(F.col("tokens"), groups)).drop("tokens")
     # An item that always has one verdict is a rule with confidence 1 by itself, and no combination beats it. So such items stay out of
     # the mining, and so do all that no other URL has: each of them would double the number of combinations.
-    certain = judged.sparkSession.createDataFrame(
-        [(item, verdict, met) for item, (verdict, met) in settled.items()], "item string, verdict string, met long")
+    known = F.array(*[F.struct(F.lit(item), F.lit(verdict), F.lit(met)) for item, (verdict, met) in settled.items()])
+    certain = judged.sparkSession.range(1).select(F.inline(known.cast("array<struct<item: string, verdict: string, met: bigint>>")))
     array = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
     undecided = judged.where(F.col("verdict").isNull() & ~F.arrays_overlap("items", array(settled)))
     needed = [row[0] for row in undecided.select(F.explode("items")).distinct().collect()]
