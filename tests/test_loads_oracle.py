@@ -24,6 +24,7 @@ CASES = [
     (loads.non_session_bars, load_sql.NON_SESSION_BARS_SQL),
     (loads.session_coverage, load_sql.SESSION_COVERAGE_SQL),
     (loads.ticker_gaps, load_sql.TICKER_GAPS_SQL),
+    (loads.reconcile_vendor_files, load_sql.RECONCILE_VENDOR_FILES_SQL),
 ]
 
 
