@@ -2,13 +2,14 @@
 
 Targets follow weights, but no source gives more than ``max_repeats`` times what it has. Each
 source then takes whole documents whose lengths add up to its target: documents are counted by
-exact length, every length gives the same share, and a bounded-knapsack dynamic programme over
-the remaining counts fills what the rounding left. Which documents of a length are taken is
+exact length, every range of lengths gives the same share, and a bounded-knapsack dynamic programme over
+the remaining counts fills what is left. Which documents of a length are taken is
 decided by a seeded hash. Only lengths, ids and counts are moved, never texts.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from barlytics.session import checkpoint_root
 
 #: Documents of one length in one source are ranked in so many parts, so that no task ranks a whole large source.
 PARTS = 1024
-#: The dynamic programme fills at most so many words; lengths in descending order fill the rest before it.
-DYNAMIC_WORDS = 20_000
+#: The dynamic programme fills about so many average documents' worth of words, and at most so many words.
+KNAPSACK_DOCUMENTS, KNAPSACK_WORDS = 16, 20_000
 
 
 def source_targets(sources: DataFrame, total: float, max_repeats: float = 2.0) -> DataFrame:
@@ -42,31 +43,51 @@ def source_targets(sources: DataFrame, total: float, max_repeats: float = 2.0) -
         level = higher
 
 
-def fill_budget(lengths: dict[int, int], budget: int) -> dict[int, int]:
-    """How many documents of each length to take so that their words come as near ``budget`` as can be, not above.
+def even_choice(lengths: dict[int, int], budget: int) -> dict[int, int]:
+    """As many documents as ``budget`` allows, the same share of every range of lengths.
 
-    ``lengths`` maps a length to its number of documents.
+    Of the documents in order of their length every r-th is taken, for the smallest r that keeps their words within ``budget``.
     """
-    everything = sum(length * n for length, n in lengths.items())
-    if everything <= budget:
+    sizes = np.array(sorted(lengths, reverse=True), np.int64)
+    ends = np.cumsum([lengths[x] for x in sizes.tolist()])
+    chosen = lambda share: np.diff(np.floor(ends * share + 0.5).astype(np.int64), prepend=0)
+    low, high = 0.0, 1.0
+    if sizes @ chosen(high) <= budget:
         return dict(lengths)
-    take = {length: n * budget // everything for length, n in lengths.items()}
-    rest = budget - sum(length * n for length, n in take.items())
-    for length in sorted((x for x in lengths if x), reverse=True):
-        if rest <= DYNAMIC_WORDS:
-            break
-        more = min((rest - DYNAMIC_WORDS) // length, lengths[length] - take[length])
-        take[length] += more
-        rest -= more * length
+    for _ in range(60):  # a larger share never takes fewer words
+        middle = (low + high) / 2
+        low, high = (middle, high) if sizes @ chosen(middle) <= budget else (low, middle)
+    return dict(zip(sizes.tolist(), chosen(low).tolist()))
+
+
+def fill_budget(lengths: dict[int, int], budget: int, seed: int = 17) -> dict[int, int]:
+    """How many documents of each length to take so that their words come near ``budget``, not above.
+
+    ``lengths`` maps a length to its number of documents. Short and long documents are taken in the same share. Only the last
+    few documents' worth is left to a knapsack over the remaining ones, tried in seeded order until a choice fits exactly.
+    """
+    words, documents = sum(length * n for length, n in lengths.items()), sum(lengths.values())
+    if words <= budget:
+        return dict(lengths)
+    take = {length: 0 if length else n * budget // words for length, n in lengths.items()}
+    rest, last = budget, min(KNAPSACK_WORDS, KNAPSACK_DOCUMENTS * words // documents)
+    left = lambda most: {x: n - take[x] for x, n in lengths.items() if 0 < x <= most and n > take[x]}
+    while fitting := left(rest - last):
+        for length, n in even_choice(fitting, rest - last).items():
+            take[length] += n
+            rest -= length * n
+    items = sorted(left(rest))
+    if items and items[0] > last:
+        items = items[-1:]  # no two of them fit
     # Bit s of `sums` says that some choice adds up to s; `before` keeps the sums without each item.
     sums, before, within = 1, [], (1 << (rest + 1)) - 1
-    for length in sorted(x for x in lengths if 0 < x <= rest):
-        left, copies = min(lengths[length] - take[length], rest // length), 1
-        while left > 0 and not sums >> rest & 1:
-            copies = min(copies, left)
+    for length in np.random.default_rng(seed).permutation(items).astype(int).tolist():
+        more, copies = min(lengths[length] - take[length], rest // length), 1
+        while more > 0 and not sums >> rest & 1:
+            copies = min(copies, more)
             before.append((length, copies, sums))
             sums |= sums << length * copies & within
-            left, copies = left - copies, copies * 2
+            more, copies = more - copies, copies * 2
     at = sums.bit_length() - 1
     for length, copies, without in reversed(before):
         if not without >> at & 1:
@@ -105,7 +126,7 @@ def mix_sources(docs: DataFrame, weights: Column | None = None, share: float = 1
         size, target = int(lengths["source_size"].iloc[0]), lengths["target"].iloc[0]
         whole = min(int(target // size), max_repeats) if size else 1
         extra = fill_budget(dict(zip(lengths["size"].tolist(), lengths["n"].tolist())),
-                            round(target) - whole * size) if whole < max_repeats and size else {}
+                            round(target) - whole * size, seed) if whole < max_repeats and size else {}
         return lengths.assign(whole=whole, extra=[extra.get(x, 0) for x in lengths["size"].tolist()])[
             ["source", "size", "whole", "extra"]]
 

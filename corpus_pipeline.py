@@ -21,27 +21,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
+    """One document of each group of near duplicates: the one with the smallest id, or one without an id if none has any.
 
-    Of rows that repeat that id one stays. Rows without an id stay, as no group can name them.
+    Rows are told apart by id and text together, so an id that stands on different texts loses none of them.
     """
-    groups = simhash.near_duplicates(docs.where("doc_id IS NOT NULL"), shingle=3, max_distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    row = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle=3, max_distance=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any benchmark text in them."""
-    leaks = decontamination.find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without any benchmark text in them, whether they have an id or not.
+
+    Rows are told apart by a 64-bit hash of id and text. A clean one is lost if it shares that of a leak, which at a
+    billion documents and a million leaks has a chance of one in ten thousand.
+    """
+    row = F.xxhash64("doc_id", "text")
+    leaks = decontamination.find_benchmark_passages(
+        docs.select(row.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: a row taken twice appears twice, one not taken is left out."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    again = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    return again.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c._copies"))).alias("_copy")).drop("_copy")
+    row = F.xxhash64("doc_id", "text", "source")
+    copies = mixing.mix_sources(docs.select(row.alias("doc_id"), "text", "source")).groupBy(F.col("doc_id").alias("_row")).agg(
+        F.max("copies").alias("_copies"))
+    again = docs.withColumn("_row", row).join(copies, "_row")
+    return again.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole pipeline over a small corpus written for the test."""
 
+from collections import Counter
+
 import corpus_pipeline
 from tests.llm.rows import documents, prose
 
@@ -14,3 +16,25 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]
     ids = {r["doc_id"] for r in out.collect()}
     assert set(range(38)) <= ids and not ids & {38, 39, 41}
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    item, schema = prose(40, 1), "doc_id long, text string, lang string, source string, n_chars long"
+    clean = {name: prose(100, seed) for name, seed in zip("abcd", range(2, 6))}
+    rows = [(7, clean["a"]), (7, clean["b"]), (None, clean["c"]), (None, clean["c"]), (None, clean["d"]), (3, clean["d"]), (3, clean["d"]),
+            (None, prose(20, 9) + " " + item), (8, prose(20, 10) + " " + item), (8, prose(90, 11))]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], schema)
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(set(rows) - {(None, clean["d"])})
+    safe = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter((r["doc_id"], r["text"]) for r in safe.collect()) == Counter(r for r in rows if item not in r[1])
+    assert kept.columns == safe.columns == docs.columns
+
+
+def test_mix_repeats_rows(spark, tmp_path):
+    # The first source is smaller than its share and comes twice; the second fills what is left.
+    docs = documents(spark, [prose(50, i) for i in range(40)], ["a"] * 10 + ["b"] * 30)
+    copies = Counter(r["doc_id"] for r in corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect())
+    assert [copies[i] for i in range(10)] == [2] * 10
+    assert sum(copies.values()) == 60 and set(copies[i] for i in range(10, 40)) == {1, 2}

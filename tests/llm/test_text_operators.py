@@ -121,6 +121,22 @@ def test_fill_budget_finds_every_reachable_sum():
         assert reached <= budget and reached in sums
 
 
+def test_fill_budget_takes_short_and_long_documents_alike():
+    rng = random.Random(5)
+    sizes = sorted(int(rng.lognormvariate(5, 1)) + 1 for _ in range(500))
+    for share in (0.2, 0.5, 0.8):
+        budget = int(sum(sizes) * share)
+        took = mixing.fill_budget(dict(Counter(sizes)), budget)
+        assert sum(k * n for k, n in took.items()) == budget
+        chosen = [size for size, n in took.items() for _ in range(n)]
+        for low, high in ((0, 125), (125, 250), (250, 375), (375, 500)):
+            quarter = sum(sizes[low] <= x < sizes[high - 1] for x in chosen) / sum(sizes[low] <= x < sizes[high - 1] for x in sizes)
+            assert abs(quarter - share) < 0.1
+    # One text far longer than all others, and texts of which no two fit.
+    assert mixing.fill_budget({10: 100, 5_000_000: 1}, 900) == {10: 90, 5_000_000: 0}
+    assert mixing.fill_budget({900_000: 2, 900_001: 1}, 950_000) == {900_000: 0, 900_001: 1}
+
+
 def test_benchmark_passages_with_edits(spark):
     item, other = prose(40, 11), prose(30, 12)
     edited = item.replace("w1", "W1", 3).replace(" ", ",  ", 5)
