@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions import by_ticker, preceding, ratio, trailing
@@ -31,6 +31,14 @@ def stock_daily_metrics(bars: DataFrame, windows: tuple[int, ...] = (10, 20, 50)
     )
 
 
+def breakout_flags() -> list[Column]:
+    """The mart's two flags; 0 when any input is NULL."""
+    volume_up = F.col("volume") > F.col("avg_volume_20d")
+    near_high = F.col("close") >= F.lit(0.99) * F.col("high_20d")
+    return [F.when(volume_up, 1).otherwise(0).alias("is_volume_spike"),
+            F.when(near_high & (F.col("return_20d") > 0) & volume_up, 1).otherwise(0).alias("is_breakout_candidate")]
+
+
 def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window", ahead: tuple[int, ...] = ()) -> DataFrame:
     """Every return row with the mart's features, before the ``return_50d`` cut.
 
@@ -60,7 +68,6 @@ def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window", ahead
         *[F.lead("close", k).over(w).alias(f"close_in_{k}") for k in ahead],
     )
     feats = feats.withColumn("vol_20d", F.stddev_samp("daily_return").over(preceding(20)))
-    volume_up = F.col("volume") > F.col("avg_volume_20d")
     rank_order = [F.col("return_20d").desc_nulls_last(), F.col("ticker")]
     if rank_strategy == "distributed":
         feats = row_number_within(feats, "trade_date", rank_order, "momentum_rank")
@@ -71,9 +78,7 @@ def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window", ahead
         "ticker", "trade_date", "close", "volume", "prev_close", "daily_return",
         "return_5d", "return_20d", "return_50d", "vol_20d", "avg_volume_20d", "high_20d",
         ratio(close, F.col("high_20d")).alias("pct_of_20d_high"),
-        F.when(volume_up, 1).otherwise(0).alias("is_volume_spike"),
-        F.when((close >= F.lit(0.99) * F.col("high_20d")) & (F.col("return_20d") > 0) & volume_up, 1)
-        .otherwise(0).alias("is_breakout_candidate"),
+        *breakout_flags(),
         rank.alias("momentum_rank"), *[f"close_in_{k}" for k in ahead],
     )
 

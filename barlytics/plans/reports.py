@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import ingest, models, periods, ranking, rolling, screens, streaks
+from barlytics.operators import evenings, ingest, models, periods, ranking, rolling, screens, streaks
 from barlytics.operators.bars import latest_bars
 from barlytics.sources import inputs
 
@@ -142,6 +142,11 @@ def screener_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screens.screener_backtest(bars(spark, tables_dir))
 
 
+def screener_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the screener showed on each past evening, and which of its picks hold on today's data."""
+    return evenings.screener_as_known(inputs.stock_prices(spark, tables_dir))
+
+
 def watchlist_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily overview of the watchlist."""
     symbols = ingest.read_watchlist(spark, inputs.table_path(tables_dir, "watchlist"))
