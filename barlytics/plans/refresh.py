@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,15 @@ log = logging.getLogger(__name__)
 #: The instants, in UTC, at which :func:`week_of_closes` runs by default.
 WEEK = tuple(f"2026-03-{day} 22:30:00" for day in range(16, 21))
 FACT, METRICS, MART = "fact_stock_daily", "stock_daily_metrics", "mart_stock_features"
+#: Each ticker's first date in the fact. New listings and earlier bars are appended; the least date counts.
+FIRST_DATES = "first_dates"
 
 
 def build_tables(store: TableStore, prices: DataFrame) -> DataFrame:
     """Write fact, metrics and mart from scratch from a raw price table; returns the mart."""
     arrived = {table: store.pending(table).upto for table in (FACT, METRICS, MART)}
-    store.write(FACT, models.fact_stock_daily(prices))
+    fact = store.write(FACT, models.fact_stock_daily(prices))
+    store.write_plain(FIRST_DATES, _first_dates(fact))
     bars = latest_bars(prices)
     store.write(METRICS, models.stock_daily_metrics(bars))
     mart = store.write(MART, models.mart_stock_features(bars))
@@ -48,6 +52,18 @@ def build_tables(store: TableStore, prices: DataFrame) -> DataFrame:
     return mart
 
 
+def _first_dates(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("ticker").agg(F.min("trade_date").alias("first_date"))
+
+
+def first_dates(store: TableStore) -> DataFrame | None:
+    """``ticker`` and ``first_date`` of the stored fact; None if :func:`build_tables` didn't build it."""
+    if not store.exists(FIRST_DATES):
+        return None
+    noted = store.spark.read.schema("ticker string, first_date date").parquet(store.path(FIRST_DATES))
+    return noted.groupBy("ticker").agg(F.min("first_date").alias("first_date"))
+
+
 def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) -> tuple[DataFrame, dt.date | None]:
     """Bring the stored fact up to date with ``source`` raw rows; returns the fact and ``since``.
 
@@ -77,6 +93,10 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) ->
         return store.read(FACT), None
     months, since = sorted({month_key(d) for d in dates}), dates[0]
     store.note_arrivals(FACT, dates)
+    if (known := first_dates(store)) is not None:
+        held = known.withColumnRenamed("first_date", "_held")
+        earlier = _first_dates(changes).join(held, "ticker", "left").where("_held IS NULL OR first_date < _held").drop("_held")
+        store.append_plain(FIRST_DATES, earlier)
     current = store.read(FACT, from_month=months[0]).where(month_of("trade_date").isin(months))
     merged = upsert(current, changes) if update else current.unionByName(changes)
     return store.replace_months(FACT, merged), since
@@ -86,37 +106,48 @@ WARMUP_LOOKBACK_DAYS = 150
 NARROW = ["ticker", "trade_date", "close", "volume"]
 
 
-def refresh_window(prices: DataFrame, since: dt.date, recent_prices: DataFrame | None = None,
-                   lookback_days: int = WARMUP_LOOKBACK_DAYS) -> DataFrame:
-    """The bars that exact refreshes from ``since`` read: each ticker's bars from ``since``
-    on and its warm-up before it, one row per key (latest load). Checkpointed, so
-    metrics and mart share one read.
+def refresh_window(prices: DataFrame, since: dt.date, lookback_days: int = WARMUP_LOOKBACK_DAYS) -> DataFrame:
+    """The :func:`warm_window` over the bars of a raw price table (latest load of each key).
 
     The date filter sits below the deduplication, so only a slice of the raw
-    table is scanned (``recent_prices`` may already be pruned to it, for example
-    by month partitions), and whole histories only for tickers that need them.
+    table is scanned, and whole histories only for tickers that need them.
     """
-    start = since - dt.timedelta(days=lookback_days)
-    recent = (recent_prices if recent_prices is not None else prices).where(F.col("trade_date") >= F.lit(start))
-
-    def history(short: DataFrame) -> DataFrame:
-        return latest_bars(prices.where(F.col("trade_date") < F.lit(since)).join(short, "ticker", "left_semi"))
+    def bars_from(start: dt.date | None, tickers: DataFrame | None) -> DataFrame:
+        rows = prices if start is None else prices.where(F.col("trade_date") >= F.lit(start))
+        return latest_bars(rows if tickers is None else rows.join(tickers, "ticker", "left_semi"))
 
-    return warm_window(latest_bars(recent.select(*prices.columns)), since, history)
+    return warm_window(bars_from, since, (lookback_days, None))
 
 
-def warm_window(recent: DataFrame, since: dt.date, history: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``recent`` bars from ``since`` on with their warm-up, checkpointed.
+def warm_window(bars_from: Callable[[dt.date | None, DataFrame | None], DataFrame], since: dt.date,
+                lookbacks: tuple[int | None, ...], first_dates: DataFrame | None = None) -> DataFrame:
+    """The bars that exact refreshes from ``since`` read: each ticker's bars from ``since`` on and its warm-up
+    before it, one row per key. Checkpointed, so metrics and mart share one read.
 
-    The warm-up is looked for in ``recent`` first. Tickers for which it does not reach back far enough (new
-    listings, long gaps, runs of NULL closes) are warmed up from their full ``history``.
+    ``bars_from(start, tickers)`` gives the bars from a date on (None: all), of some tickers or (None) of all. The warm-up is
+    looked for within the first of ``lookbacks``, in days. Only tickers for which that isn't far enough (long gaps, runs of
+    NULL closes) are read again with the next one; the last must be None. A ticker whose first bar, by ``first_dates``
+    (``ticker``, ``first_date``), lies within the days read has no more to find and isn't read again.
     """
-    recent = recent.select(*NARROW)
-    warm, short = incremental.bounded_warmup(recent, since)
-    window = warm.unionByName(recent.where(F.col("trade_date") >= F.lit(since)))
-    if not short.isEmpty():
-        window = window.unionByName(incremental.full_warmup(history(short).select(*NARROW), since))
-    return window.checkpoint(eager=True)
+    parts, short = [], None
+    for days in lookbacks:
+        start = None if days is None else since - dt.timedelta(days=days)
+        recent = bars_from(start, short).select(*NARROW)
+        if not parts:
+            parts.append(recent.where(F.col("trade_date") >= F.lit(since)))
+        warm, short = incremental.bounded_warmup(recent, since)
+        parts.append(warm)
+        if short.isEmpty():
+            break
+        if start is None:
+            parts.append(incremental.full_warmup(recent.join(short, "ticker", "left_semi"), since))
+        elif first_dates is not None:
+            young = short.join(first_dates.where(F.col("first_date") >= F.lit(start)), "ticker", "left_semi").checkpoint(eager=True)
+            parts.append(incremental.full_warmup(recent.join(young, "ticker", "left_semi"), since))
+            short = short.join(young, "ticker", "left_anti").checkpoint(eager=True)
+            if short.isEmpty():
+                break
+    return reduce(DataFrame.unionByName, parts).checkpoint(eager=True)
 
 
 def fact_bars(fact: DataFrame, prices: DataFrame, corrected: list[dt.date]) -> DataFrame:
@@ -179,13 +210,13 @@ def refresh_derived(store: TableStore, prices: DataFrame, update: bool = False,
         log.info("nothing arrived; metrics and mart left as they are")
         return store.read(MART)
     since = min(arrived.dates[0] for arrived in stale.values())
-    start = month_key(since - dt.timedelta(days=WARMUP_LOOKBACK_DAYS))
     corrected = [] if update else loaded.dates
 
-    def history(short: DataFrame) -> DataFrame:
-        return fact_bars(store.read(FACT).join(short, "ticker", "left_semi"), prices, corrected)
+    def bars_from(start: dt.date | None, tickers: DataFrame | None) -> DataFrame:
+        fact = store.read(FACT, from_month=month_key(start) if start else None)
+        return fact_bars(fact if tickers is None else fact.join(tickers, "ticker", "left_semi"), prices, corrected)
 
-    window = warm_window(fact_bars(store.read(FACT, from_month=start), prices, corrected), since, history)
+    window = warm_window(bars_from, since, (WARMUP_LOOKBACK_DAYS, 4 * WARMUP_LOOKBACK_DAYS, None), first_dates(store))
     for table, refresh in ((METRICS, refresh_metrics), (MART, refresh_features)):
         if table in stale:
             refresh(store, window, since)

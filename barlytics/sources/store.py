@@ -166,3 +166,8 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name))
         self._written(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
+
+    def append_plain(self, name: str, df: DataFrame) -> None:
+        """Add a few rows, as one file, to an unpartitioned table."""
+        df.coalesce(1).write.mode("append").parquet(self.path(name))
+        self._written(name)

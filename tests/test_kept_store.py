@@ -99,3 +99,39 @@ def test_symbols_of_an_empty_download_are_empty_not_absent(spark):
     wide = spark.createDataFrame([], f"trade_date date, aaa {bar}")
     watchlist = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
     assert {tuple(r) for r in ingest.skipped_tickers(watchlist, wide).collect()} == {("AAA", "empty"), ("BBB", "absent")}
+
+
+def test_new_listings_and_earlier_bars_move_the_first_dates(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.write("stock_prices", bars(spark, DAYS[20:80], EARLY))
+    refresh.build_tables(store, store.read("stock_prices"))
+    for source in (bars(spark, DAYS[80:82], LATE, tickers=("AAA", "NEWCO")), bars(spark, DAYS[5:7], LATE, tickers=("BBB",))):
+        loads.upsert_into_store(store, "stock_prices", source)
+        refresh.refresh_derived(store, store.read("stock_prices"), update=True)
+        assert_mart_is_rebuilt(store, store.read("stock_prices"))
+    assert {tuple(r) for r in refresh.first_dates(store).collect()} == {("AAA", DAYS[20]), ("BBB", DAYS[5]), ("NEWCO", DAYS[80])}
+
+
+def test_only_tickers_with_older_bars_are_read_again(spark):
+    since = DAYS[-3]
+    every = bars(spark, DAYS, EARLY, tickers=("OLD",))
+    young = bars(spark, DAYS[-20:], EARLY, tickers=("NEW",))
+    gapped = bars(spark, DAYS[:60] + DAYS[-5:], EARLY, tickers=("GAP",))
+
+    def starts_read(prices):
+        starts = []
+
+        def bars_from(start, tickers):
+            starts.append(start)
+            rows = prices if start is None else prices.where(F.col("trade_date") >= F.lit(start))
+            return rows if tickers is None else rows.join(tickers, "ticker", "left_semi")
+
+        first = prices.groupBy("ticker").agg(F.min("trade_date").alias("first_date"))
+        window = refresh.warm_window(bars_from, since, (100, 130, None), first)
+        for build in (models.mart_stock_features, models.stock_daily_metrics):
+            recent = F.col("trade_date") >= F.lit(since)
+            assert_same_rows(build(window).where(recent), build(prices).where(recent).toPandas())
+        return [start and (since - start).days for start in starts]
+
+    assert starts_read(every.unionByName(young)) == [100]
+    assert starts_read(every.unionByName(young).unionByName(gapped)) == [100, 130]
