@@ -1,9 +1,12 @@
 """The whole pipeline over a small corpus written for the test."""
 
+import random
+import zlib
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.rows import documents, prose
+from barlytics.llm import jobs
+from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
 def test_stages_keep_clean_documents(spark, tmp_path):
@@ -38,3 +41,29 @@ def test_mix_repeats_rows(spark, tmp_path):
     copies = Counter(r["doc_id"] for r in corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect())
     assert [copies[i] for i in range(10)] == [2] * 10
     assert sum(copies.values()) == 60 and set(copies[i] for i in range(10, 40)) == {1, 2}
+
+
+def test_toxic_documents_go_and_the_rest_stays(spark, tmp_path):
+    # Invented words stand for insults.
+    rng, insults = random.Random(4), ["grobnik", "sluvverous", "plonkard", "zweebish"]
+    texts = [prose(60, i, 800).split() for i in range(400)]
+    for words in texts[::4]:
+        for at in rng.sample(range(60), 4):
+            words[at] = rng.choice(insults)
+    docs = documents(spark, [" ".join(words) for words in texts] + ODD_TEXTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    unseen = {i for i in range(len(texts) + len(ODD_TEXTS)) if zlib.crc32(str(i).encode()) % 4 == 2}
+    # Labels of held-out documents are turned round: a model that sees them fails.
+    labels = [(i, int((i % 4 == 0) != (i in unseen))) for i in range(400)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    ids = {r["doc_id"] for r in kept.collect()}
+    clean = {i for i in range(400) if i % 4} | set(range(400, 400 + len(ODD_TEXTS)))
+    assert len(clean - ids) <= 4 and len(ids - clean) <= 10
+
+    scores = jobs.toxicity_scores(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in scores if r["held_out"]} == unseen
+    assert {r["doc_id"] for r in scores if r["predicted"] == 0} == ids
+    assert all(r["predicted"] == int(r["score"] >= 0.3) for r in scores)
