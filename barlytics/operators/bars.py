@@ -27,6 +27,14 @@ def latest_bars(prices: DataFrame) -> DataFrame:
     return pick_one(prices, KEY, [F.col("run_ts"), *_values()], largest=True)
 
 
+def latest_series(prices: DataFrame) -> DataFrame:
+    """The :func:`latest_bars`, each ticker's in one task and in date order, so that windows over tickers need no other shuffle or sort.
+
+    Rows are sorted before they change tasks, as neighbouring bars pack far better than mixed ones.
+    """
+    return latest_bars(prices.sortWithinPartitions(*KEY).repartition("ticker"))
+
+
 def mark_bars(prices: DataFrame) -> DataFrame:
     """``prices`` with ``is_bar``: true for the one row of each key that :func:`latest_bars` keeps."""
     ranked = [F.col("run_ts"), *_values(), *[F.col(c) for c in prices.columns if c not in KEY]]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions import by_ticker, islands, pct, ratio, return_rows, round2, runs
+from barlytics.functions import by_ticker, pct, ratio, return_rows, round2, running, runs
 
 
 def _direction(change) -> F.Column:
@@ -68,6 +68,7 @@ def longest_winning_streak(bars: DataFrame) -> DataFrame:
 
 # ---- runs of rising and falling closes, summarised by month so that summaries can be merged ----
 
+UP, DOWN, FLAT = 1, -1, 0
 LIVE_SCHEMA = "ticker string, direction string, run_length long, run_start date, longest_up long, longest_down long"
 
 
@@ -94,33 +95,35 @@ def monthly_runs(bars: DataFrame, carried: DataFrame | None = None) -> DataFrame
     ``longest_up`` and ``longest_down`` all of its runs. ``bars`` has whole months. ``carried`` gives the close before each; without it, they
     must be all months.
     """
-    closes = last_closes(bars)
-    carried = carry_closes(closes) if carried is None else carried
-    before = carried.select("ticker", "month", "carried")
-    lagged = bars.select("ticker", "trade_date", "close", _month().alias("month"), F.row_number().over(_in_month()).alias("_n"),
-                         F.lag("close").over(_in_month()).alias("_lag")).join(before, ["ticker", "month"], "left")
-    previous = F.when(F.col("_n") == 1, F.col("carried")).otherwise(F.col("_lag"))
-    rows = lagged.withColumn("previous", previous).where(F.col("previous").isNotNull())
+    rows = bars.select("ticker", "trade_date", "close", _month().alias("month"), F.lag("close").over(by_ticker()).alias("previous"),
+                       F.lag(_month()).over(by_ticker()).alias("_previous_month"))
+    if carried is not None:
+        rows = rows.join(carried.select("ticker", "month", "carried"), ["ticker", "month"], "left").withColumn(
+            "previous", F.when(F.col("month") == F.col("_previous_month"), F.col("previous")).otherwise(F.col("carried")))
     numbers = ~F.isnan("close") & ~F.isnan("previous")
-    direction = (F.when(numbers & (F.col("close") > F.col("previous")), "up")
-                 .when(numbers & (F.col("close") < F.col("previous")), "down").otherwise("flat"))
-    rows = rows.withColumn("direction", direction).withColumn("_label", F.concat(F.col("month").cast("string"), "direction"))
-    found = islands(rows, "_label").groupBy("ticker", "month", "direction", "streak_group").agg(
-        F.min("trade_date").alias("start"), F.count(F.lit(1)).alias("length"))
-    run = F.struct("direction", "length", "start")
-    longest = lambda way: F.coalesce(F.max(F.when(F.col("direction") == way, F.col("length"))), F.lit(0))
-    summary = found.groupBy("ticker", "month").agg(
-        F.count(F.lit(1)).alias("runs"), F.min_by(run, "start").alias("first"), F.max_by(run, "start").alias("last"),
-        longest("up").alias("longest_up"), longest("down").alias("longest_down"))
-    return closes.join(summary, ["ticker", "month"], "left").select(
-        "ticker", "month", "last_close", F.coalesce("runs", F.lit(0)).alias("runs"),
-        F.col("first.direction").alias("first_direction"), F.col("first.length").alias("first_length"),
-        F.col("last.direction").alias("last_direction"), F.col("last.length").alias("last_length"), F.col("last.start").alias("last_start"),
-        "longest_up", "longest_down")
-
-
-def _in_month() -> WindowSpec:
-    return Window.partitionBy("ticker", _month()).orderBy("trade_date")
+    way = (F.when(F.col("previous").isNull(), None).when(numbers & (F.col("close") > F.col("previous")), UP)
+           .when(numbers & (F.col("close") < F.col("previous")), DOWN).otherwise(FLAT))
+    # All windows run over a ticker's bars in date order, so they share one sort. Bars that don't count are passed over.
+    rows = rows.withColumn("way", way).withColumn("_counted", F.when(F.col("way").isNotNull(), F.col("month")))
+    before = by_ticker().rowsBetween(Window.unboundedPreceding, -1)
+    counts = F.col("way").isNotNull()
+    opens_month = counts & ~F.col("month").eqNullSafe(F.last("_counted", ignorenulls=True).over(before))
+    rows = rows.withColumns({"_opens": opens_month, "_starts": opens_month | (counts & (F.col("way") != F.last("way", ignorenulls=True).over(before)))})
+    rows = rows.withColumns({"_n": F.count("way").over(running()), "_run": F.count_if("_starts").over(running()),
+                             "start": F.max(F.when(F.col("_starts"), F.col("trade_date"))).over(running())})
+    latest = lambda flag, number: F.max(F.when(F.col(flag), F.col(number))).over(running())
+    rows = rows.withColumns({"length": F.col("_n") - latest("_starts", "_n") + 1, "_in_first": F.col("_run") == latest("_opens", "_run")})
+    day = F.when(counts, F.col("trade_date"))
+    found = rows.groupBy("ticker", "month").agg(
+        F.max_by("close", "trade_date").alias("last_close"), F.count_if("_starts").alias("runs"),
+        F.min_by("way", day).alias("first_way"), F.max(F.when(counts & F.col("_in_first"), F.col("length"))).alias("first_length"),
+        F.max_by("way", day).alias("last_way"), F.max_by("length", day).alias("last_length"), F.max_by("start", day).alias("last_start"),
+        *[F.max(F.when(F.col("way") == way, F.col("length"))).alias(f"longest_{name}") for name, way in (("up", UP), ("down", DOWN))])
+    name = lambda way: F.when(F.col(way) == UP, "up").when(F.col(way) == DOWN, "down").when(F.col(way) == FLAT, "flat")
+    longest = lambda way: F.when(F.col("runs") > 0, F.coalesce(way, F.lit(0))).alias(way)
+    return found.select(
+        "ticker", "month", "last_close", "runs", name("first_way").alias("first_direction"), "first_length",
+        name("last_way").alias("last_direction"), "last_length", "last_start", longest("longest_up"), longest("longest_down"))
 
 
 def merge_months(months: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators import candles, streaks
-from barlytics.operators.bars import latest_bars
+from barlytics.operators.bars import latest_bars, latest_series
 from barlytics.sources.store import TableStore, month_key, month_of
 from barlytics.streaming.ingest import stream_ingest
 
@@ -46,7 +46,7 @@ def refresh_streaks(store: TableStore) -> DataFrame:
     """
     arrived = store.pending(STREAKS)
     if not store.exists(MONTHLY_RUNS):
-        store.write(MONTHLY_RUNS, streaks.monthly_runs(latest_bars(store.read("stock_prices"))), day="month")
+        store.write(MONTHLY_RUNS, streaks.monthly_runs(latest_series(store.read("stock_prices"))), day="month")
     elif arrived.dates:
         changed = _months_of(arrived.dates)
         closes = streaks.last_closes(latest_bars(_read_months(store, changed)))

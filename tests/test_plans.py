@@ -7,7 +7,10 @@ import io
 
 import pytest
 
+from barlytics.operators import streaks
+from barlytics.operators.bars import latest_series
 from barlytics.plans import loads, reports
+from barlytics.sources import inputs
 
 
 def plan(df) -> str:
@@ -81,3 +84,9 @@ def test_trend_screen_on_a_date_prunes_later_bars_at_the_scan(spark, sf0001):
     text = plan(reports.trend_signals_on(spark, sf0001))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert any("LessThanOrEqual(trade_date" in line for line in pushed), pushed
+
+
+def test_monthly_runs_take_one_shuffle_and_no_join(spark, sf0001):
+    prices = inputs.stock_prices(spark, sf0001)
+    tree = plan(streaks.monthly_runs(latest_series(prices))).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "Join" not in tree, tree
