@@ -90,34 +90,23 @@ def return_rows(bars: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def islands(df: DataFrame, label: str) -> DataFrame:
-    """Gaps-and-islands grouping of consecutive rows that share ``label``.
+def runs(df: DataFrame, keep: Column, min_length: int) -> DataFrame:
+    """Runs of consecutive rows with ``keep`` true, at least ``min_length`` long.
 
-    ``streak_group`` is the row number within the ticker minus the row number
-    within (ticker, label); it is constant along each run of equal labels. Both
-    windows cluster by ``ticker`` first, so they share one exchange.
-    """
-    within_label = Window.partitionBy("ticker", label).orderBy("trade_date")
-    return df.withColumn(
-        "streak_group", bar_number() - F.row_number().over(within_label)
-    )
-
-
-def runs(df: DataFrame, label: str, keep: Column, min_length: int) -> DataFrame:
-    """Runs of rows with ``keep`` true, at least ``min_length`` long.
-
-    Returns ``ticker, streak_group, streak_length, start_date, end_date``.
+    Returns ``ticker, streak_group, streak_length, start_date, end_date``. ``streak_group`` is the row number within
+    the ticker minus the number of kept rows so far, which is constant along each run. Everything is counted in date order
+    up to a run's last row, so one sort serves it all and no run is gathered.
     """
+    w = by_ticker()
+    rows = df.select("ticker", "trade_date", keep.alias("_keep"), bar_number().alias("_n"), F.count_if(keep).over(running()).alias("_kept"),
+                     (keep & ~F.lag(keep, 1, False).over(w)).alias("_starts"), (keep & ~F.lead(keep, 1, False).over(w)).alias("_ends"))
+    at_start = lambda value: F.max(F.when(F.col("_starts"), F.col(value))).over(running())
     return (
-        islands(df, label)
-        .where(keep)
-        .groupBy("ticker", "streak_group")
-        .agg(
-            F.count(F.lit(1)).alias("streak_length"),
-            F.min("trade_date").alias("start_date"),
-            F.max("trade_date").alias("end_date"),
-        )
-        .where(F.col("streak_length") >= min_length)
+        rows.select("ticker", (F.col("_n") - F.col("_kept")).cast("int").alias("streak_group"),
+                    (F.col("_kept") - at_start("_kept") + 1).alias("streak_length"), at_start("trade_date").alias("start_date"),
+                    F.col("trade_date").alias("end_date"), "_ends")
+        .where(F.col("_ends") & (F.col("streak_length") >= min_length))
+        .drop("_ends")
     )
 
 

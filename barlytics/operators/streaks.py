@@ -21,7 +21,7 @@ def down_streaks(bars: DataFrame, min_length: int = 5) -> DataFrame:
     rows = return_rows(bars).withColumn(
         "direction", _direction(round2(pct(F.col("close") - F.col("prev_close"), F.col("prev_close"))))
     )
-    return runs(rows, "direction", F.col("direction") == "DOWN", min_length)
+    return runs(rows, F.col("direction") == "DOWN", min_length)
 
 
 def big_move_streaks(bars: DataFrame, threshold: float = 0.02, min_length: int = 4) -> DataFrame:
@@ -29,7 +29,7 @@ def big_move_streaks(bars: DataFrame, threshold: float = 0.02, min_length: int =
     rows = return_rows(bars).withColumn(
         "big", F.coalesce(F.abs(F.col("daily_return")) > threshold, F.lit(False))
     )
-    return runs(rows, "big", F.col("big"), min_length)
+    return runs(rows, F.col("big"), min_length)
 
 
 def volume_up_streaks(bars: DataFrame, min_length: int = 3) -> DataFrame:
@@ -43,7 +43,7 @@ def volume_up_streaks(bars: DataFrame, min_length: int = 3) -> DataFrame:
     )
     change = ratio(F.col("volume") - F.col("prev_volume"), F.col("prev_volume"))
     rows = rows.withColumn("direction", _direction(change))
-    return runs(rows, "direction", F.col("direction") == "UP", min_length)
+    return runs(rows, F.col("direction") == "UP", min_length)
 
 
 def rising_volume_days(bars: DataFrame, bars_in_row: int = 3) -> DataFrame:
@@ -62,7 +62,7 @@ def longest_winning_streak(bars: DataFrame) -> DataFrame:
     rows = return_rows(bars).withColumn(
         "win", F.coalesce(F.col("close") > F.col("prev_close"), F.lit(False))
     )
-    streaks = runs(rows, "win", F.col("win"), 1)
+    streaks = runs(rows, F.col("win"), 1)
     return streaks.groupBy("ticker").agg(F.max("streak_length").alias("max_streak"))
 
 

@@ -90,3 +90,7 @@ def test_monthly_runs_take_one_shuffle_and_no_join(spark, sf0001):
     prices = inputs.stock_prices(spark, sf0001)
     tree = plan(streaks.monthly_runs(latest_series(prices))).split("\n\n")[0]
     assert tree.count("Exchange") == 1 and "Join" not in tree, tree
+
+
+def test_volume_streaks_are_found_without_gathering_runs(spark, sf0001):
+    assert "Aggregate" not in plan(reports.volume_up_streaks(spark, sf0001))
