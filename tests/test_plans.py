@@ -94,3 +94,7 @@ def test_monthly_runs_take_one_shuffle_and_no_join(spark, sf0001):
 
 def test_volume_streaks_are_found_without_gathering_runs(spark, sf0001):
     assert "Aggregate" not in plan(reports.volume_up_streaks(spark, sf0001))
+
+
+def test_down_streaks_are_found_without_gathering_runs(spark, sf0001):
+    assert "Aggregate" not in plan(reports.down_streaks(spark, sf0001))
