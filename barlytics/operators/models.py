@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlytics.functions import by_ticker, preceding, ratio, trailing
 from barlytics.functions.ranking import row_number_within
 
+DAYS = "_days"
 FACT_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume"]
 
 
@@ -31,6 +32,13 @@ def stock_daily_metrics(bars: DataFrame, windows: tuple[int, ...] = (10, 20, 50)
     )
 
 
+def by_days(df: DataFrame) -> DataFrame:
+    """``df`` with each third of a month in one task, numbered in column ``DAYS``: ranks within a date and files by month need no other shuffle."""
+    day = F.col("trade_date")
+    third = F.least(F.floor((F.dayofmonth(day) - 1) / 10), F.lit(2))
+    return df.withColumn(DAYS, ((F.year(day) * 12 + F.month(day)) * 3 + third).cast("int")).repartition(DAYS)
+
+
 def breakout_flags() -> list[Column]:
     """The mart's two flags; 0 when any input is NULL."""
     volume_up = F.col("volume") > F.col("avg_volume_20d")
@@ -59,21 +67,25 @@ def mart_features_all_rows(bars: DataFrame, rank_strategy: str = "window", ahead
         .where(F.col("prev_close").isNotNull())
     )
     close = F.col("close")
+    daily_return = ratio(close - F.col("prev_close"), F.col("prev_close"))
     feats = rows.select(
-        "ticker", "trade_date", "close", "volume", "prev_close",
-        ratio(close - F.col("prev_close"), F.col("prev_close")).alias("daily_return"),
-        *[(ratio(close, F.lag("close", k).over(w)) - 1).alias(f"return_{k}d") for k in (5, 20, 50)],
+        "ticker", "trade_date", "close", "volume", "prev_close", daily_return.alias("_return"),
+        *[F.lag("close", k).over(w).alias(f"_close_{k}") for k in (5, 20, 50)],
         F.avg("volume").over(preceding(20)).alias("avg_volume_20d"),
         F.max("close").over(preceding(20)).alias("high_20d"),
         *[F.lead("close", k).over(w).alias(f"close_in_{k}") for k in ahead],
     )
-    feats = feats.withColumn("vol_20d", F.stddev_samp("daily_return").over(preceding(20)))
+    feats = feats.withColumn("vol_20d", F.stddev_samp("_return").over(preceding(20))).drop("_return")
+    if rank_strategy != "distributed":
+        # Rows change tasks with the closes that the returns come from, which repeat and so pack far better than the returns.
+        feats = by_days(feats)
+    feats = feats.withColumns({"daily_return": daily_return, **{f"return_{k}d": ratio(close, F.col(f"_close_{k}")) - 1 for k in (5, 20, 50)}})
     rank_order = [F.col("return_20d").desc_nulls_last(), F.col("ticker")]
     if rank_strategy == "distributed":
         feats = row_number_within(feats, "trade_date", rank_order, "momentum_rank")
         rank = F.col("momentum_rank")
     else:
-        rank = F.row_number().over(Window.partitionBy("trade_date").orderBy(*rank_order))
+        rank = F.row_number().over(Window.partitionBy(DAYS, "trade_date").orderBy(*rank_order))
     return feats.select(
         "ticker", "trade_date", "close", "volume", "prev_close", "daily_return",
         "return_5d", "return_20d", "return_50d", "vol_20d", "avg_volume_20d", "high_20d",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators import models
-from barlytics.operators.bars import bar_versions, latest_bars
+from barlytics.operators.bars import bar_versions, latest_bars, latest_series
 from barlytics.session import new_run_root
 from barlytics.sources import inputs
 from barlytics.sources.store import TableStore
@@ -35,7 +35,7 @@ def build_fact_table(spark: SparkSession, tables_dir: str, store: TableStore | N
 def build_daily_metrics(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace ``stock_daily_metrics`` with returns and 10/20/50-bar mean closes over the bars."""
     store = open_store(spark, store)
-    bars = latest_bars(inputs.stock_prices(spark, tables_dir))
+    bars = latest_series(inputs.stock_prices(spark, tables_dir))
     return store.write("stock_daily_metrics", models.stock_daily_metrics(bars))
 
 
@@ -47,8 +47,8 @@ def build_mart_features(spark: SparkSession, tables_dir: str, store: TableStore
     to one task (see :func:`barlytics.functions.ranking.row_number_within`).
     """
     store = open_store(spark, store)
-    bars = latest_bars(inputs.stock_prices(spark, tables_dir))
-    return store.write("mart_stock_features", models.mart_stock_features(bars, rank_strategy))
+    bars = latest_series(inputs.stock_prices(spark, tables_dir))
+    return store.write("mart_stock_features", models.mart_stock_features(bars, rank_strategy), by_month=rank_strategy != "distributed")
 
 
 def price_versions(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:

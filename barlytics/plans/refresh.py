@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions import KEY
 from barlytics.operators import incremental, models, quality, screens
-from barlytics.operators.bars import latest_bars
+from barlytics.operators.bars import latest_bars, latest_series
 from barlytics.operators.ingest import upsert
 from barlytics.plans import loads
 from barlytics.plans.build import open_store
@@ -44,9 +44,9 @@ def build_tables(store: TableStore, prices: DataFrame) -> DataFrame:
     arrived = {table: store.pending(table).upto for table in (FACT, METRICS, MART)}
     fact = store.write(FACT, models.fact_stock_daily(prices))
     store.write_plain(FIRST_DATES, _first_dates(fact))
-    bars = latest_bars(prices)
+    bars = latest_series(prices)
     store.write(METRICS, models.stock_daily_metrics(bars))
-    mart = store.write(MART, models.mart_stock_features(bars))
+    mart = store.write(MART, models.mart_stock_features(bars), by_month=True)
     for table, upto in arrived.items():
         store.advance(table, upto)
     return mart

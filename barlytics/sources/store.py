@@ -22,6 +22,8 @@ from barlytics.session import checkpoint_root
 from barlytics.sources import schemas
 
 MONTH = "trade_month"
+#: Tables are kept for long and mostly hold measured numbers, which zstd packs better than Spark's default.
+CODEC = "zstd"
 #: Which dates of which table were written, with the time of the note: one row for each date and load.
 ARRIVALS = "arrivals"
 ARRIVALS_SCHEMA = "source string, trade_date date, arrived_at long"
@@ -126,21 +128,22 @@ class TableStore:
             self._written(name)
 
     @staticmethod
-    def _layout(df: DataFrame, day: str) -> DataFrame:
+    def _layout(df: DataFrame, day: str, by_month: bool = False) -> DataFrame:
         # A month lands in few files. Adaptive execution splits heavy months by their shuffled size, so df runs
         # once, where a range partitioning would run it first for a sample. Files are sorted by ticker, so
         # row-group statistics can skip tickers on read.
         with_month = df.withColumn(MONTH, month_of(day))
-        return with_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker", day)
+        return (with_month if by_month else with_month.hint("rebalance", MONTH)).sortWithinPartitions(MONTH, "ticker", day)
 
-    def write(self, name: str, df: DataFrame, day: str = "trade_date") -> DataFrame:
+    def write(self, name: str, df: DataFrame, day: str = "trade_date", by_month: bool = False) -> DataFrame:
         """Replace the whole table with ``df`` (which must not read this table) and read it back.
 
-        ``day`` names the date column whose months partition the table.
+        ``day`` names the date column whose months partition the table. With ``by_month`` the rows of a month already lie
+        in few tasks, which write them as they are.
         """
         (
-            self._layout(df, day).write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")  # months that df lacks go, whatever the session's default
+            self._layout(df, day, by_month).write.mode("overwrite")
+            .option("compression", CODEC).option("partitionOverwriteMode", "static")  # months that df lacks go, whatever the session's default
             .partitionBy(MONTH).parquet(self.path(name))
         )
         self._written(name)
@@ -155,7 +158,7 @@ class TableStore:
         """
         (
             self._layout(df, day).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", CODEC).option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH).parquet(self.path(name))
         )
         self._written(name)

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from barlytics.operators import streaks
+from barlytics.operators import models, streaks
 from barlytics.operators.bars import latest_series
 from barlytics.plans import loads, reports
 from barlytics.sources import inputs
@@ -98,3 +98,9 @@ def test_volume_streaks_are_found_without_gathering_runs(spark, sf0001):
 
 def test_down_streaks_are_found_without_gathering_runs(spark, sf0001):
     assert "Aggregate" not in plan(reports.down_streaks(spark, sf0001))
+
+
+def test_mart_takes_one_shuffle_by_ticker_and_one_by_date(spark, sf0001):
+    bars = latest_series(inputs.stock_prices(spark, sf0001))
+    tree = plan(models.mart_stock_features(bars)).split("\n\n")[0]
+    assert tree.count("Exchange") == 2, tree
