@@ -106,6 +106,11 @@ WARMUP_LOOKBACK_DAYS = 150
 NARROW = ["ticker", "trade_date", "close", "volume"]
 
 
+def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The rows of some tickers. Their names, one row each, go to every task, so that the rows are filtered where they are read."""
+    return rows.join(F.broadcast(tickers), "ticker", "left_semi")
+
+
 def refresh_window(prices: DataFrame, since: dt.date, lookback_days: int = WARMUP_LOOKBACK_DAYS) -> DataFrame:
     """The :func:`warm_window` over the bars of a raw price table (latest load of each key).
 
@@ -114,7 +119,7 @@ def refresh_window(prices: DataFrame, since: dt.date, lookback_days: int = WARMU
     """
     def bars_from(start: dt.date | None, tickers: DataFrame | None) -> DataFrame:
         rows = prices if start is None else prices.where(F.col("trade_date") >= F.lit(start))
-        return latest_bars(rows if tickers is None else rows.join(tickers, "ticker", "left_semi"))
+        return latest_bars(rows if tickers is None else of_tickers(rows, tickers))
 
     return warm_window(bars_from, since, (lookback_days, None))
 
@@ -140,10 +145,10 @@ def warm_window(bars_from: Callable[[dt.date | None, DataFrame | None], DataFram
         if short.isEmpty():
             break
         if start is None:
-            parts.append(incremental.full_warmup(recent.join(short, "ticker", "left_semi"), since))
+            parts.append(incremental.full_warmup(of_tickers(recent, short), since))
         elif first_dates is not None:
             young = short.join(first_dates.where(F.col("first_date") >= F.lit(start)), "ticker", "left_semi").checkpoint(eager=True)
-            parts.append(incremental.full_warmup(recent.join(young, "ticker", "left_semi"), since))
+            parts.append(incremental.full_warmup(of_tickers(recent, young), since))
             short = short.join(young, "ticker", "left_anti").checkpoint(eager=True)
             if short.isEmpty():
                 break
@@ -214,7 +219,7 @@ def refresh_derived(store: TableStore, prices: DataFrame, update: bool = False,
 
     def bars_from(start: dt.date | None, tickers: DataFrame | None) -> DataFrame:
         fact = store.read(FACT, from_month=month_key(start) if start else None)
-        return fact_bars(fact if tickers is None else fact.join(tickers, "ticker", "left_semi"), prices, corrected)
+        return fact_bars(fact if tickers is None else of_tickers(fact, tickers), prices, corrected)
 
     window = warm_window(bars_from, since, (WARMUP_LOOKBACK_DAYS, 4 * WARMUP_LOOKBACK_DAYS, None), first_dates(store))
     for table, refresh in ((METRICS, refresh_metrics), (MART, refresh_features)):

@@ -9,7 +9,7 @@ import pytest
 
 from barlytics.operators import models, streaks
 from barlytics.operators.bars import latest_series
-from barlytics.plans import loads, reports
+from barlytics.plans import loads, refresh, reports
 from barlytics.sources import inputs
 
 
@@ -104,3 +104,10 @@ def test_mart_takes_one_shuffle_by_ticker_and_one_by_date(spark, sf0001):
     bars = latest_series(inputs.stock_prices(spark, sf0001))
     tree = plan(models.mart_stock_features(bars)).split("\n\n")[0]
     assert tree.count("Exchange") == 2, tree
+
+
+def test_rows_of_some_tickers_are_filtered_where_they_are_read(spark, sf0001):
+    prices = inputs.stock_prices(spark, sf0001)
+    few = prices.select("ticker").distinct().checkpoint()
+    tree = plan(refresh.of_tickers(prices, few)).split("\n\n")[0]
+    assert "BroadcastHashJoin" in tree and tree.count("Exchange") == tree.count("BroadcastExchange"), tree
