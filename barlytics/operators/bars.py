@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions import BAR_FIELDS, KEY, nan_to_null, pick_one
+from barlytics.operators.models import DAYS, by_days
 
 #: Which of a key's rows is the bar: the latest load, then the greatest values, missing ones lowest.
 VALUE_ORDER = ("close", "open", "high", "low", "volume")
@@ -35,6 +36,11 @@ def latest_series(prices: DataFrame) -> DataFrame:
     return latest_bars(prices.sortWithinPartitions(*KEY).repartition("ticker"))
 
 
+def latest_by_days(prices: DataFrame) -> DataFrame:
+    """The :func:`latest_bars` with each third of a month in one task, so that they can be written by month without another shuffle."""
+    return pick_one(by_days(prices.sortWithinPartitions(*KEY)), [DAYS, *KEY], [F.col("run_ts"), *_values()], largest=True).drop(DAYS)
+
+
 def mark_bars(prices: DataFrame) -> DataFrame:
     """``prices`` with ``is_bar``: true for the one row of each key that :func:`latest_bars` keeps."""
     ranked = [F.col("run_ts"), *_values(), *[F.col(c) for c in prices.columns if c not in KEY]]

@@ -17,11 +17,12 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.functions import KEY
+from barlytics.functions import BAR_FIELDS, KEY
 from barlytics.operators import incremental, models, quality, screens
 from barlytics.operators.bars import latest_bars, latest_series
 from barlytics.operators.ingest import upsert
@@ -64,29 +65,30 @@ def first_dates(store: TableStore) -> DataFrame | None:
     return noted.groupBy("ticker").agg(F.min("first_date").alias("first_date"))
 
 
-def refresh_fact(store: TableStore, source: DataFrame, update: bool = False) -> tuple[DataFrame, dt.date | None]:
+def changed_rows(source: DataFrame, fact: DataFrame) -> DataFrame:
+    """The rows of ``source`` (one a key) that differ from the fact's only row of their key, NULL equal to NULL, or have no such row."""
+    held = fact.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(f"_{c}") for c in BAR_FIELDS])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in BAR_FIELDS], F.col("_n") == 1)
+    return source.join(held, KEY, "left").where(~F.coalesce(same, F.lit(False))).select(*source.columns)
+
+
+def refresh_fact(store: TableStore, source: DataFrame, update: bool = False,
+                 dates: list[dt.date] | None = None) -> tuple[DataFrame, dt.date | None]:
     """Bring the stored fact up to date with ``source`` raw rows; returns the fact and ``since``.
 
     Insert-only by default: source rows whose key the fact lacks are appended,
     repeats included, and existing keys keep their values. With ``update`` the
-    source (one row per key) also replaces existing keys whose values differ.
+    source (one row per key) also replaces existing keys whose values differ. ``dates``
+    are those of the source, if they are known: only they are then read from the fact.
     ``since`` is the earliest date inserted or changed (``None`` when nothing
     changed); only the months holding changes are rewritten. The changed dates are
     noted as arrivals for metrics and mart before the fact is written.
     """
-    fact = store.read(FACT)
     src = source.select(*models.FACT_COLUMNS)
     if update:
-        src = src.checkpoint(eager=True)
-        fact = store.read(FACT, dates=[r[0] for r in src.select("trade_date").distinct().collect()])
-        # Unchanged rows are not changes: a source row equal (NULL-safe) to the only
-        # fact row of its key needs no write; repeated fact keys are rewritten.
-        single = fact.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
-        held_once = fact.join(single, KEY, "left_semi")
-        same = [src[c].eqNullSafe(held_once[c]) for c in models.FACT_COLUMNS]
-        changes = src.join(held_once, same, "left_anti")
+        changes = changed_rows(src, store.read(FACT, dates=dates))
     else:
-        changes = src.join(fact.select(*KEY).distinct(), KEY, "left_anti")
+        changes = src.join(store.read(FACT).select(*KEY).distinct(), KEY, "left_anti")
     changes = changes.checkpoint(eager=True)
     dates = sorted(r[0] for r in changes.select("trade_date").distinct().collect())
     if not dates:
@@ -197,7 +199,7 @@ def refresh_derived(store: TableStore, prices: DataFrame, update: bool = False,
     """
     loaded = store.pending(FACT)
     if update:
-        refresh_fact(store, latest_bars(prices.where(F.col("trade_date").isin(loaded.dates))), update=True)
+        refresh_fact(store, latest_bars(prices.where(F.col("trade_date").isin(loaded.dates))), update=True, dates=loaded.dates)
         if loaded.dates:
             store.advance(FACT, loaded.upto)
     else:

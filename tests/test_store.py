@@ -72,6 +72,27 @@ def test_fact_update_writes_only_changed_months(spark, tmp_path):
     assert again is None
 
 
+def test_fact_update_stores_only_changed_rows_in_between(spark, tmp_path, monkeypatch):
+    days = [dt.date(2026, 2, day) for day in range(2, 7)]
+    rows = [(f"S{n}", day, 1.0, 2.0, 0.5, None if n == 3 else 1.5, 100) for n in range(8) for day in days]
+    schema = "ticker string, trade_date date, open double, high double, low double, close double, volume bigint"
+    held = spark.createDataFrame([*rows, rows[0]], schema)
+    source = spark.createDataFrame([(*row[:6], 200) if row[:2] == ("S3", days[4]) else row for row in rows] + [("NEW", *rows[0][1:])], schema)
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.write(refresh.FACT, held)
+    stored, checkpoint = [], type(held).checkpoint
+
+    def counted(self, eager=True):
+        stored.append(self.count())
+        return checkpoint(self, eager)
+
+    monkeypatch.setattr(type(held), "checkpoint", counted)
+    fact, since = refresh.refresh_fact(store, source, update=True)
+    assert stored == [3]  # the key held twice, the changed volume and the new symbol
+    assert since == days[0]
+    assert_same_rows(fact, source.toPandas())
+
+
 def test_screener_for_a_past_date_equals_screening_the_full_mart(spark):
     from barlytics.operators import screens
     from barlytics.plans import reports
