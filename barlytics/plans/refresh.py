@@ -19,12 +19,13 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.functions import BAR_FIELDS, KEY
 from barlytics.operators import incremental, models, quality, screens
-from barlytics.operators.bars import latest_bars, latest_series
+from barlytics.operators.bars import latest_bars, latest_series, series
 from barlytics.operators.ingest import upsert
 from barlytics.plans import loads
 from barlytics.plans.build import open_store
@@ -38,16 +39,27 @@ WEEK = tuple(f"2026-03-{day} 22:30:00" for day in range(16, 21))
 FACT, METRICS, MART = "fact_stock_daily", "stock_daily_metrics", "mart_stock_features"
 #: Each ticker's first date in the fact. New listings and earlier bars are appended; the least date counts.
 FIRST_DATES = "first_dates"
+#: What metrics and mart need of a bar.
+NARROW = ["ticker", "trade_date", "close", "volume"]
+
 
+def build_tables(store: TableStore, prices: DataFrame, by_month: bool = False, unique: bool = False) -> DataFrame:
+    """Write fact, metrics and mart from scratch from a raw price table; returns the mart.
 
-def build_tables(store: TableStore, prices: DataFrame) -> DataFrame:
-    """Write fact, metrics and mart from scratch from a raw price table; returns the mart."""
+    With ``by_month`` the rows of a month already lie in few tasks, as in a stored table, and aren't moved for the fact. With ``unique``
+    there is one row a key, so that the stored fact's few columns are enough for the other two. Both read one series of bars, kept
+    on disk until they are written.
+    """
     arrived = {table: store.pending(table).upto for table in (FACT, METRICS, MART)}
-    fact = store.write(FACT, models.fact_stock_daily(prices))
+    fact = store.write(FACT, models.fact_stock_daily(prices), by_month=by_month)
     store.write_plain(FIRST_DATES, _first_dates(fact))
-    bars = latest_series(prices)
-    store.write(METRICS, models.stock_daily_metrics(bars))
-    mart = store.write(MART, models.mart_stock_features(bars), by_month=True)
+    bars = series(fact.select(*NARROW)) if unique else latest_series(prices).select(*NARROW)
+    bars = bars.persist(StorageLevel.DISK_ONLY)
+    try:
+        store.write(METRICS, models.stock_daily_metrics(bars))
+        mart = store.write(MART, models.mart_stock_features(bars), by_month=True)
+    finally:
+        bars.unpersist()
     for table, upto in arrived.items():
         store.advance(table, upto)
     return mart
@@ -72,6 +84,23 @@ def changed_rows(source: DataFrame, fact: DataFrame) -> DataFrame:
     return source.join(held, KEY, "left").where(~F.coalesce(same, F.lit(False))).select(*source.columns)
 
 
+def missing_dates(source: DataFrame, fact: DataFrame) -> list[dt.date]:
+    """The dates on which ``source`` has a key that ``fact`` lacks, in order.
+
+    A ticker's dates in a month are the bits of one number, so that whole tables are compared without moving their rows.
+    """
+    def days(rows: DataFrame, name: str) -> DataFrame:
+        bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("trade_date"))
+        return rows.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(F.bit_or(bit.cast("long")).alias(name))
+
+    lacking = F.col("_days").bitwiseAND(F.bitwise_not(F.coalesce("_held", F.lit(0).cast("long"))))
+    found = (
+        days(source, "_days").join(days(fact, "_held"), ["ticker", "month"], "left")
+        .groupBy("month").agg(F.bit_or(lacking).alias("days")).where("days != 0").collect()
+    )
+    return sorted(row["month"].replace(day=day) for row in found for day in range(1, 32) if row["days"] >> day & 1)
+
+
 def refresh_fact(store: TableStore, source: DataFrame, update: bool = False,
                  dates: list[dt.date] | None = None) -> tuple[DataFrame, dt.date | None]:
     """Bring the stored fact up to date with ``source`` raw rows; returns the fact and ``since``.
@@ -88,7 +117,9 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False,
     if update:
         changes = changed_rows(src, store.read(FACT, dates=dates))
     else:
-        changes = src.join(store.read(FACT).select(*KEY).distinct(), KEY, "left_anti")
+        dates = missing_dates(src, store.read(FACT))
+        held = store.read(FACT, dates=dates).select(*KEY).distinct()
+        changes = src.where(F.col("trade_date").isin(dates)).join(held, KEY, "left_anti")
     changes = changes.checkpoint(eager=True)
     dates = sorted(r[0] for r in changes.select("trade_date").distinct().collect())
     if not dates:
@@ -105,7 +136,6 @@ def refresh_fact(store: TableStore, source: DataFrame, update: bool = False,
 
 
 WARMUP_LOOKBACK_DAYS = 150
-NARROW = ["ticker", "trade_date", "close", "volume"]
 
 
 def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -135,3 +135,26 @@ def test_only_tickers_with_older_bars_are_read_again(spark):
 
     assert starts_read(every.unionByName(young)) == [100]
     assert starts_read(every.unionByName(young).unionByName(gapped)) == [100, 130]
+
+
+def test_a_build_reads_each_raw_row_once_for_the_fact_and_once_for_the_tables_after_it(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(close):
+        reads.add(1)
+        return close
+
+    prices = bars(spark, DAYS, EARLY)
+    store = TableStore(spark, str(tmp_path))
+    refresh.build_tables(store, prices.withColumn("close", F.udf(counted, "double")("close")))
+    assert reads.value == 2 * prices.count()
+
+
+def test_missing_dates_are_those_with_a_key_that_the_fact_lacks(spark):
+    rows = lambda *keys: spark.createDataFrame([(t, dt.date.fromisoformat(d)) for t, d in keys], "ticker string, trade_date date")
+    source = rows(("A", "2026-01-31"), ("A", "2026-02-01"), ("A", "2026-02-01"), ("B", "2026-02-01"), ("B", "2026-03-31"), ("C", "2025-12-01"))
+    fact = rows(("A", "2026-01-31"), ("A", "2026-01-31"), ("A", "2026-02-01"), ("B", "2026-02-02"), ("B", "2026-03-30"))
+    assert refresh.missing_dates(source, fact) == [dt.date(2025, 12, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 31)]
+    assert refresh.missing_dates(fact, fact) == []
+    assert refresh.missing_dates(source, fact.limit(0)) == [
+        dt.date(2025, 12, 1), dt.date(2026, 1, 31), dt.date(2026, 2, 1), dt.date(2026, 3, 31)]
