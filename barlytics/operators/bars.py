@@ -31,9 +31,9 @@ def latest_bars(prices: DataFrame) -> DataFrame:
 def latest_series(prices: DataFrame) -> DataFrame:
     """The :func:`latest_bars`, each ticker's in one task and in date order, so that windows over tickers need no other shuffle or sort.
 
-    Rows are sorted before they change tasks, as neighbouring bars pack far better than mixed ones.
+    Rows are sorted only after they changed tasks. Sorted before, they pack no better, but a task needs memory for its whole split of the table.
     """
-    return latest_bars(prices.sortWithinPartitions(*KEY).repartition("ticker"))
+    return latest_bars(prices.repartition("ticker"))
 
 
 def series(bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from barlytics.operators import models, streaks
+from barlytics.operators import models, quality, streaks
 from barlytics.operators.bars import latest_series
 from barlytics.plans import loads, refresh, reports
 from barlytics.sources import inputs
@@ -111,3 +111,15 @@ def test_rows_of_some_tickers_are_filtered_where_they_are_read(spark, sf0001):
     few = prices.select("ticker").distinct().checkpoint()
     tree = plan(refresh.of_tickers(prices, few)).split("\n\n")[0]
     assert "BroadcastHashJoin" in tree and tree.count("Exchange") == tree.count("BroadcastExchange"), tree
+
+
+def sorts_before_the_first_shuffle(df) -> bool:
+    tree = plan(df).split("\n\n")[0].splitlines()
+    last = max(i for i, line in enumerate(tree) if "Exchange" in line)
+    return any("Sort" in line or "WindowGroupLimit" in line for line in tree[last:])
+
+
+@pytest.mark.parametrize("check", [quality.duplicate_check])
+def test_mart_checks_do_not_sort_whole_splits_of_the_table(spark, sf0001, check):
+    mart = models.mart_stock_features(latest_series(inputs.stock_prices(spark, sf0001)))
+    assert not sorts_before_the_first_shuffle(check(mart))
