@@ -119,7 +119,7 @@ def sorts_before_the_first_shuffle(df) -> bool:
     return any("Sort" in line or "WindowGroupLimit" in line for line in tree[last:])
 
 
-@pytest.mark.parametrize("check", [quality.duplicate_check])
+@pytest.mark.parametrize("check", [quality.duplicate_check, quality.quality_report])
 def test_mart_checks_do_not_sort_whole_splits_of_the_table(spark, sf0001, check):
     mart = models.mart_stock_features(latest_series(inputs.stock_prices(spark, sf0001)))
     assert not sorts_before_the_first_shuffle(check(mart))
