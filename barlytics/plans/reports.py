@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators import evenings, ingest, models, periods, ranking, rolling, screens, streaks
-from barlytics.operators.bars import latest_bars
+from barlytics.operators.bars import latest_bars, latest_series
 from barlytics.sources import inputs
 
 
@@ -86,7 +86,7 @@ def top_trailing_return(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def down_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaks.down_streaks(bars(spark, tables_dir))
+    return streaks.down_streaks(latest_series(inputs.stock_prices(spark, tables_dir)))
 
 
 def big_move_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,3 +123,8 @@ def sorts_before_the_first_shuffle(df) -> bool:
 def test_mart_checks_do_not_sort_whole_splits_of_the_table(spark, sf0001, check):
     mart = models.mart_stock_features(latest_series(inputs.stock_prices(spark, sf0001)))
     assert not sorts_before_the_first_shuffle(check(mart))
+
+
+def test_down_streaks_take_one_shuffle_and_do_not_sort_whole_splits(spark, sf0001):
+    found = reports.down_streaks(spark, sf0001)
+    assert plan(found).split("\n\n")[0].count("Exchange") == 1 and not sorts_before_the_first_shuffle(found)
