@@ -21,16 +21,21 @@ MONTHLY_RUNS = "monthly_runs"
 STREAKS = "live_streaks"
 
 
+def candles_of(prices: DataFrame) -> DataFrame:
+    """The candles of a raw price table's bars. Bars go to their ticker's task once, which finds both the latest loads and the weeks."""
+    return candles.weekly_candles(latest_series(prices))
+
+
 def refresh_candles(store: TableStore) -> DataFrame:
     """Recompute the candles of all weeks with a changed bar; builds them where there are none."""
     arrived = store.pending(CANDLES)
     if not store.exists(CANDLES):
-        store.write(CANDLES, candles.weekly_candles(latest_bars(store.read("stock_prices"))), day="week_start")
+        store.write(CANDLES, candles_of(store.read("stock_prices")), day="week_start")
     elif arrived.dates:
         days = candles.week_dates(arrived.dates)
         months = sorted({month_key(day) for day in days if day.weekday() == 0})
         others = store.read(CANDLES).where(month_of("week_start").isin(months) & ~F.col("week_start").isin(days))
-        changed = candles.weekly_candles(latest_bars(store.read("stock_prices", dates=days)))
+        changed = candles_of(store.read("stock_prices", dates=days))
         store.replace_months(CANDLES, others.unionByName(changed), day="week_start")
     else:
         return store.read(CANDLES)

@@ -11,6 +11,7 @@ from barlytics.operators import models, quality, streaks
 from barlytics.operators.bars import latest_series
 from barlytics.plans import loads, refresh, reports
 from barlytics.sources import inputs
+from barlytics.streaming import live
 
 
 def plan(df) -> str:
@@ -128,3 +129,8 @@ def test_mart_checks_do_not_sort_whole_splits_of_the_table(spark, sf0001, check)
 def test_down_streaks_take_one_shuffle_and_do_not_sort_whole_splits(spark, sf0001):
     found = reports.down_streaks(spark, sf0001)
     assert plan(found).split("\n\n")[0].count("Exchange") == 1 and not sorts_before_the_first_shuffle(found)
+
+
+def test_weekly_candles_take_one_shuffle(spark, sf0001):
+    tree = plan(live.candles_of(inputs.stock_prices(spark, sf0001))).split("\n\n")[0]
+    assert tree.count("Exchange") == 1, tree
