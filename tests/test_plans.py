@@ -9,8 +9,9 @@ import pytest
 
 from barlytics.operators import models, quality, streaks
 from barlytics.operators.bars import latest_series
-from barlytics.plans import loads, refresh, reports
+from barlytics.plans import loads, refresh, repair, reports
 from barlytics.sources import inputs
+from barlytics.sources.store import TableStore
 from barlytics.streaming import live
 
 
@@ -134,3 +135,16 @@ def test_down_streaks_take_one_shuffle_and_do_not_sort_whole_splits(spark, sf000
 def test_weekly_candles_take_one_shuffle(spark, sf0001):
     tree = plan(live.candles_of(inputs.stock_prices(spark, sf0001))).split("\n\n")[0]
     assert tree.count("Exchange") == 1, tree
+
+
+def test_fact_of_a_checked_mart_is_written_without_another_shuffle(spark, sf0001, monkeypatch, tmp_path):
+    layouts = {}
+    write = TableStore.write
+
+    def noted(store, name, df, day="trade_date", by_month=False):
+        layouts[name] = by_month
+        return write(store, name, df, day, by_month)
+
+    monkeypatch.setattr(TableStore, "write", noted)
+    repair.publish_checked_mart(spark, sf0001, TableStore(spark, str(tmp_path)))
+    assert layouts[refresh.FACT]
